@@ -81,6 +81,20 @@ def k_nearest_of(centres: Column, lat: Column | str, lon: Column | str, k: int,
     return F.when(plat.isNotNull() & plon.isNotNull(), F.slice(ordered, 1, k))
 
 
+def _with_nearest(df: DataFrame, lookup: Column, lat: str, lon: str, radius: float) -> DataFrame:
+    """``df`` plus column ``_nearest`` holding the nearest-centre struct of each row.
+
+    The struct is produced by a generator (``explode`` of a one-element array) rather
+    than a plain projection.  Filters that later test the centre name (an explicit
+    ``isNotNull`` or one inferred from an equi-join) can then not be pushed below the
+    search: without the generator Catalyst moves them down to the raw scan, and the
+    search would run once per raw row instead of once per row of ``df``.
+    """
+    bound = df.withColumn("_centres", lookup)
+    best = nearest_of(F.col("_centres"), lat, lon, radius)
+    return bound.select(*df.columns, F.explode(F.array(best)).alias("_nearest"))
+
+
 def tag_nearest(df: DataFrame, centres: DataFrame, lat: str, lon: str,
                 name_out: str = "departement", code_out: str = "depNum",
                 distance_out: str | None = None, per_position: bool = False,
@@ -93,26 +107,24 @@ def tag_nearest(df: DataFrame, centres: DataFrame, lat: str, lon: str,
     grow with time, so the distance work stops growing with the feed.
     """
     lookup = centre_array(centres)
-    if not per_position:
-        # The lookup array is bound to a column first: Spark evaluates the scalar
-        # subquery once, and higher-order functions may not contain subqueries.
-        out = df.withColumn("_centres", lookup)
-        out = out.withColumn("_nearest", nearest_of(F.col("_centres"), lat, lon, radius))
-        cols = {name_out: F.col("_nearest.name"), code_out: F.col("_nearest.code")}
+
+    def fields(prefix_cols: list[Column]) -> list[Column]:
+        cols = prefix_cols + [F.col("_nearest.name").alias(name_out), F.col("_nearest.code").alias(code_out)]
         if distance_out:
-            cols[distance_out] = F.col("_nearest.distance_m")
-        return out.withColumns(cols).drop("_nearest", "_centres")
+            cols.append(F.col("_nearest.distance_m").alias(distance_out))
+        return cols
+
+    if not per_position:
+        return _with_nearest(df, lookup, lat, lon, radius).select(*fields([F.col(c) for c in df.columns]))
 
     positions = (
         df.select(F.col(lat).alias("_plat"), F.col(lon).alias("_plon"))
         .filter(F.col("_plat").isNotNull() & F.col("_plon").isNotNull())
         .distinct()
     )
-    best = nearest_of(F.col("_centres"), "_plat", "_plon", radius)
-    cols = [F.col("_plat"), F.col("_plon"), best["name"].alias(name_out), best["code"].alias(code_out)]
-    if distance_out:
-        cols.append(best["distance_m"].alias(distance_out))
-    tagged = positions.withColumn("_centres", lookup).select(*cols)
+    tagged = _with_nearest(positions, lookup, "_plat", "_plon", radius).select(
+        *fields([F.col("_plat"), F.col("_plon")])
+    )
     joined = df.join(
         tagged,
         (F.col(lat) == F.col("_plat")) & (F.col(lon) == F.col("_plon")),

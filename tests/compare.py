@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -29,10 +30,13 @@ def _norm(v):
             return _norm(v.item())
         except (ValueError, AttributeError):
             pass
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
     if v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.datetime) and v.time() == datetime.time(0):
+        # Date columns arrive as dates from Spark and as midnight timestamps from DuckDB.
+        return v.date()
     return v
 
 

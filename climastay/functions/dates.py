@@ -13,9 +13,13 @@ def _col(c: Column | str) -> Column:
 
 
 def iso_date(text: Column | str) -> Column:
-    """The text as a date when it is a real calendar date written ``yyyy-MM-dd``, else null."""
+    """The text as a date when it is a real calendar date written ``yyyy-MM-dd``, else null.
+
+    The pattern fixes the layout; the cast then rejects impossible days such as
+    2014-02-30.  A cast is much cheaper per row than a formatter-based parse.
+    """
     c = _col(text)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def is_iso_date(text: Column | str) -> Column:

@@ -26,17 +26,20 @@ def centre_array(centres: DataFrame, code: str = "code", name: str = "name",
                  lat: str = "Lat", lon: str = "Long", max_centres: int = MAX_LOOKUP_CENTRES) -> Column:
     """All centres with a position, as one array-of-struct column (a scalar subquery).
 
-    The size of the centre table is checked first; a table above ``max_centres``
-    is refused instead of being broadcast.
+    The size bound is checked inside the plan: every centre row asserts that the
+    table holds at most ``max_centres`` rows (a count computed once, as its own
+    scalar subquery) before any row is gathered, so an oversized table fails the
+    job instead of being broadcast.
     """
     usable = centres.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    n = usable.count()
-    if n > max_centres:
-        raise ValueError(
-            f"{n} centres exceed the broadcast lookup bound of {max_centres}; "
-            "split the centre table by area and assign each area separately"
-        )
-    packed = usable.agg(
+    size = usable.agg(F.count(F.lit(1))).scalar()
+    guarded = usable.filter(
+        F.assert_true(
+            size <= F.lit(max_centres),
+            F.lit(f"more than {max_centres} centres: split the centre table by area and assign each area separately"),
+        ).isNull()
+    )
+    packed = guarded.agg(
         F.collect_list(
             F.struct(
                 F.col(code).alias("code"),

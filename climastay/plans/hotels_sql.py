@@ -156,3 +156,18 @@ CASES: dict[str, str] = {
     "nights_seasonal_peak_month": NIGHTS_SEASONAL_PEAK_MONTH,
     "series_revision_upsert": SERIES_REVISION_UPSERT,
 }
+
+
+def _wide_columns() -> str:
+    periods = [f"{y}-{m:02d}" for y in range(2010, 2020) for m in range(1, 13)]
+    return ",\n  ".join(f"sum(nights) FILTER (WHERE period = '{p}') AS \"{p}\"" for p in periods)
+
+
+HOTEL_NIGHTS_BY_RESIDENCE = f"""
+WITH {NIGHTS_CTES}
+SELECT departement, residence,
+  {_wide_columns()}
+FROM nights_long GROUP BY departement, residence
+"""
+
+CASES["hotel_nights_by_residence"] = HOTEL_NIGHTS_BY_RESIDENCE

@@ -56,9 +56,12 @@ def department_months(stations_by_month: DataFrame, centres: DataFrame) -> DataF
 
     Each station-month weighs once.  Temperatures are converted to Celsius after
     both levels.  A station-month without a position forms the null department.
+    The search runs on the station-month rows themselves (stations times months,
+    small next to the daily feed): deriving distinct positions instead would make
+    Catalyst read the daily feed a second time.
     """
     tagged = tag_nearest(stations_by_month, centres, "LATITUDE", "LONGITUDE",
-                         name_out="DEPARTEMENT", code_out="DEPNUM", per_position=True)
+                         name_out="DEPARTEMENT", code_out="DEPNUM")
     dept = rollup(tagged, WEATHER_KEYS, WEATHER_SPEC)
     return dept.withColumns({c: fahrenheit_to_celsius(c) for c in FAHRENHEIT_MEASURES}).select(*WEATHER_COLUMNS)
 
@@ -95,7 +98,7 @@ def department_station_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     """Distinct reporting stations and station positions per department and month."""
     sm = station_monthly_weather(spark, tables_dir).select(*STATION_MONTH_KEYS)
     tagged = tag_nearest(sm, usable_centres(spark, tables_dir), "LATITUDE", "LONGITUDE",
-                         name_out="DEPARTEMENT", code_out="DEPNUM", per_position=True)
+                         name_out="DEPARTEMENT", code_out="DEPNUM")
     return tagged.groupBy(*WEATHER_KEYS).agg(
         F.count_distinct("STATION").alias("stations"),
         F.count(F.lit(1)).alias("positions"),
@@ -175,7 +178,12 @@ def french_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tagged_french_valid(spark: SparkSession, tables_dir: str, years: range | None = None) -> DataFrame:
-    """French validated summaries with the nearest department of their position."""
+    """French validated summaries with the nearest department of their position.
+
+    The search runs once per distinct position and is broadcast back to the rows;
+    finding the positions costs a second, narrow scan of the feed (position and
+    filter columns only), far cheaper than searching per daily row.
+    """
     rows = french_valid(spark, tables_dir)
     if years is not None:
         rows = rows.filter(F.year("DATE").between(years.start, years.stop - 1))

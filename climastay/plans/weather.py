@@ -79,6 +79,20 @@ def monthly_weather(obs: DataFrame, centres: DataFrame, masked: bool = False,
     return department_months(station_months(days), centres)
 
 
+def monthly_weather_from_text(obs_text: DataFrame, centres_text: DataFrame, years: range = DEFAULT_YEARS) -> DataFrame:
+    """Department-month weather from all-text inputs, such as CSV exports.
+
+    Positions and measures are cast to doubles (text that is not a number becomes
+    null); the centre gazetteer is normalised from its DMS text.
+    """
+    from climastay.plans.gazetteer import normalize_centres
+    from climastay.sources.csv import coerce_numeric
+
+    obs = coerce_numeric(obs_text, ("LATITUDE", "LONGITUDE") + WEATHER_MEASURES)
+    centres = normalize_centres(centres_text).filter(F.col("Lat").isNotNull() & F.col("Long").isNotNull())
+    return monthly_weather(obs, centres, years=years)
+
+
 def station_monthly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First level of the monthly weather: French station summaries per station and month (°F)."""
     return station_months(french_days(read_observations(spark, tables_dir)))

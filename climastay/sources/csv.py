@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_csv(spark: SparkSession, path: str | list[str], sep: str = ",") -> DataFrame:
@@ -23,16 +24,24 @@ def read_csv(spark: SparkSession, path: str | list[str], sep: str = ",") -> Data
     )
 
 
-def read_csv_years(spark: SparkSession, root: str, years: Iterable[int], sep: str = ",") -> DataFrame:
+def read_csv_years(spark: SparkSession, root: str, years: Iterable[int], sep: str = ",",
+                   folder: str = "{year}") -> DataFrame:
     """All files of the yearly folders ``<root>/<year>/`` as one table.
 
+    ``folder`` names a year's folder (``"year={year}"`` for a partitioned layout).
     Every file must carry the same header; a missing year folder is an error, so a
     gap in the archive is noticed rather than silently skipped.
     """
-    paths = [f"{root.rstrip('/')}/{year}/*" for year in years]
+    paths = [f"{root.rstrip('/')}/{folder.format(year=year)}/*.csv" for year in years]
     return read_csv(spark, paths, sep=sep)
 
 
+def coerce_numeric(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Text columns as doubles; text that is not a number becomes null instead of failing."""
+    present = [c for c in columns if c in df.columns]
+    return df.withColumns({c: F.col(c).try_cast("double") for c in present})
+
+
 def read_csv_skip_subheader(spark: SparkSession, path: str, is_data_row: Column, sep: str = ";") -> DataFrame:
     """A delimited file whose second line is a sub-header (units), not data.
 

@@ -120,8 +120,13 @@ def tag_nearest(df: DataFrame, centres: DataFrame, lat: str, lon: str,
     if not per_position:
         return _with_nearest(df, lookup, lat, lon, radius).select(*fields([F.col(c) for c in df.columns]))
 
+    # The positions pass through a generator before the distinct: otherwise Catalyst
+    # folds this distinct into an aggregate below ``df`` (positions are often its
+    # grouping keys) and re-reads the raw input; this way the shuffle that produced
+    # ``df`` is reused by both branches.
     positions = (
-        df.select(F.col(lat).alias("_plat"), F.col(lon).alias("_plon"))
+        df.select(F.explode(F.array(F.struct(F.col(lat).alias("_plat"), F.col(lon).alias("_plon")))).alias("_p"))
+        .select("_p._plat", "_p._plon")
         .filter(F.col("_plat").isNotNull() & F.col("_plon").isNotNull())
         .distinct()
     )

@@ -56,12 +56,11 @@ def department_months(stations_by_month: DataFrame, centres: DataFrame) -> DataF
 
     Each station-month weighs once.  Temperatures are converted to Celsius after
     both levels.  A station-month without a position forms the null department.
-    The search runs on the station-month rows themselves (stations times months,
-    small next to the daily feed): deriving distinct positions instead would make
-    Catalyst read the daily feed a second time.
+    The search runs once per distinct station position and is joined back to the
+    station-months, which reuse one shuffle of the daily feed.
     """
     tagged = tag_nearest(stations_by_month, centres, "LATITUDE", "LONGITUDE",
-                         name_out="DEPARTEMENT", code_out="DEPNUM")
+                         name_out="DEPARTEMENT", code_out="DEPNUM", per_position=True)
     dept = rollup(tagged, WEATHER_KEYS, WEATHER_SPEC)
     return dept.withColumns({c: fahrenheit_to_celsius(c) for c in FAHRENHEIT_MEASURES}).select(*WEATHER_COLUMNS)
 
@@ -112,7 +111,7 @@ def department_station_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     """Distinct reporting stations and station positions per department and month."""
     sm = station_monthly_weather(spark, tables_dir).select(*STATION_MONTH_KEYS)
     tagged = tag_nearest(sm, usable_centres(spark, tables_dir), "LATITUDE", "LONGITUDE",
-                         name_out="DEPARTEMENT", code_out="DEPNUM")
+                         name_out="DEPARTEMENT", code_out="DEPNUM", per_position=True)
     return tagged.groupBy(*WEATHER_KEYS).agg(
         F.count_distinct("STATION").alias("stations"),
         F.count(F.lit(1)).alias("positions"),

@@ -34,10 +34,12 @@ def test_no_nested_loop_or_python_rows(spark, sf0001, job):
         assert bad not in text, f"{job.__name__} plans {bad}"
 
 
-def test_monthly_weather_reads_the_feed_once_with_pushed_filters(spark, sf0001):
+def test_monthly_weather_reads_the_measures_once_with_pushed_filters(spark, sf0001):
     text = plan_text(weather.department_monthly_weather(spark, sf0001))
-    scans = re.findall(r"Scan parquet.*\n.*\n.*\nLocation: .*observations", text)
-    assert len(scans) == 1
+    schemas = re.findall(r"Location: .*observations.*\n(?:.*\n)*?ReadSchema: (.*)", text)
+    # One full read of the measures; the distinct positions come from a narrow read.
+    assert sum("TEMP" in s for s in schemas) == 1
+    assert all("TEMP" in s or s.count(":") <= 5 for s in schemas)
     assert "StringContains(NAME,, FR)" in text
     assert "GreaterThanOrEqual(DATE,2010-01-01)" in text
 

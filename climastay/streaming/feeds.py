@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from climastay.sources.sinks import overwrite_partitions
-from climastay.sources.tables import shared_dir
+from climastay.sources.tables import new_shared_path
 
 
 def file_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -43,29 +43,49 @@ def init_target(spark: SparkSession, path: str, schema: StructType, partition_by
     df.select(*schema.fieldNames()).write.mode("ignore").partitionBy(*partition_by).parquet(path)
 
 
+def _layout(df: DataFrame, partition_by: Sequence[str], compact: bool) -> DataFrame:
+    # Small derived tables (aggregates) are written one file per partition; large ones
+    # keep the task parallelism of their plan.
+    return df.repartition(*partition_by) if compact else df
+
+
 def merge_partitions(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str],
-                     changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+                     changes: DataFrame, combine: Callable[[DataFrame], DataFrame], compact: bool = False) -> None:
     """Merge ``changes`` into the partitions of ``path`` they fall in.
 
     The current rows of the touched partitions are unioned with the changes and
     reduced by ``combine`` (which keeps one row per key); the result replaces those
-    partitions only.  It is checkpointed to the shared folder first, which cuts the
-    lineage to the files about to be replaced.  ``combine`` must be idempotent, so
-    merging the same changes twice gives the same table.
+    partitions only.  It is first written once to a staging table in the shared
+    folder, which cuts the lineage to the files about to be replaced.  ``combine``
+    must be idempotent, so merging the same changes twice gives the same table.
+    ``compact`` writes one file per partition, for small aggregate tables.
     """
-    shared_dir(spark)
     touched = changes.select(*partition_by).distinct()
     current = read_target(spark, path, schema).join(touched, list(partition_by), "left_semi")
     merged = combine(current.unionByName(changes.select(*schema.fieldNames())))
-    merged = merged.select(*schema.fieldNames()).checkpoint(eager=True)
-    overwrite_partitions(merged, path, partition_by)
+    _swap_in(spark, _layout(merged.select(*schema.fieldNames()), partition_by, compact), path, schema, partition_by)
 
 
 def replace_partitions(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str],
-                       rows: DataFrame) -> None:
+                       rows: DataFrame, compact: bool = False) -> None:
     """Replace the partitions ``rows`` fall in with ``rows`` (recomputed content)."""
-    shared_dir(spark)
-    overwrite_partitions(rows.select(*schema.fieldNames()).checkpoint(eager=True), path, partition_by)
+    _swap_in(spark, _layout(rows.select(*schema.fieldNames()), partition_by, compact), path, schema, partition_by)
+
+
+def _swap_in(spark: SparkSession, rows: DataFrame, path: str, schema: StructType,
+             partition_by: Sequence[str]) -> None:
+    """Compute ``rows`` once into a staging table, then replace the target's partitions from it.
+
+    The staging folder is made here, under the shared folder, and removed once its
+    rows are in the target.
+    """
+    staging = new_shared_path(spark, "staging")
+    rows.write.parquet(staging)
+    staged = spark.read.schema(schema).parquet(staging)
+    overwrite_partitions(staged, path, partition_by)
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(staging)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
 def no_rows(df: DataFrame) -> bool:

@@ -89,14 +89,18 @@ def start_monthly_weather_upsert(feed: DataFrame, centres: DataFrame, root: str,
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-        merge_partitions(
-            spark, sm_path, STATION_MONTH_SCHEMA, ("YEAR", "MO"), changes,
-            lambda df: latest_per_key(df, STATION_MONTH_KEYS, ("_batch",)),
-        )
-        touched = changes.select("YEAR", "MO").distinct()
-        months = read_target(spark, sm_path, STATION_MONTH_SCHEMA).join(touched, ["YEAR", "MO"], "left_semi")
-        replace_partitions(spark, dm_path, MONTHLY_WEATHER_SCHEMA, ("YEAR", "MO"), department_months(months, centres))
+        changes = batch.withColumn("_batch", F.lit(batch_id).cast("long")).persist()
+        try:
+            merge_partitions(
+                spark, sm_path, STATION_MONTH_SCHEMA, ("YEAR", "MO"), changes,
+                lambda df: latest_per_key(df, STATION_MONTH_KEYS, ("_batch",)), compact=True,
+            )
+            touched = changes.select("YEAR", "MO").distinct()
+            months = read_target(spark, sm_path, STATION_MONTH_SCHEMA).join(touched, ["YEAR", "MO"], "left_semi")
+            replace_partitions(spark, dm_path, MONTHLY_WEATHER_SCHEMA, ("YEAR", "MO"),
+                               department_months(months, centres), compact=True)
+        finally:
+            changes.unpersist()
 
     return _writer(state, "update", f"{root}/_checkpoint", handle, available_now).start()
 
@@ -209,18 +213,21 @@ def start_daily_active_stations(feed: DataFrame, root: str, available_now: bool
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.withColumns({"_batch": F.lit(batch_id).cast("long"), "_month": month_key("DATE")})
-        merge_partitions(
-            spark, sd_path, STATION_DAY_SCHEMA, ("_month",), changes,
-            lambda df: latest_per_key(df, ("DATE", "STATION"), ("_batch",)),
-        )
-        touched = changes.select("_month").distinct()
-        days = read_target(spark, sd_path, STATION_DAY_SCHEMA).join(touched, ["_month"], "left_semi")
-        daily = days.groupBy("_month", "DATE").agg(
-            F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("stations"),
-            F.count(F.when(F.col("french") == 1, F.lit(1))).alias("french_stations"),
-        )
-        replace_partitions(spark, d_path, DAILY_ACTIVE_SCHEMA, ("_month",), daily)
+        changes = batch.withColumns({"_batch": F.lit(batch_id).cast("long"), "_month": month_key("DATE")}).persist()
+        try:
+            merge_partitions(
+                spark, sd_path, STATION_DAY_SCHEMA, ("_month",), changes,
+                lambda df: latest_per_key(df, ("DATE", "STATION"), ("_batch",)), compact=True,
+            )
+            touched = changes.select("_month").distinct()
+            days = read_target(spark, sd_path, STATION_DAY_SCHEMA).join(touched, ["_month"], "left_semi")
+            daily = days.groupBy("_month", "DATE").agg(
+                F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("stations"),
+                F.count(F.when(F.col("french") == 1, F.lit(1))).alias("french_stations"),
+            )
+            replace_partitions(spark, d_path, DAILY_ACTIVE_SCHEMA, ("_month",), daily, compact=True)
+        finally:
+            changes.unpersist()
 
     return _writer(state, "update", f"{root}/_checkpoint", handle, available_now).start()
 

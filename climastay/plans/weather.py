@@ -44,14 +44,14 @@ def french_days(obs: DataFrame, years: range = DEFAULT_YEARS) -> DataFrame:
     )
 
 
-def station_months(days: DataFrame) -> DataFrame:
+def station_months(days: DataFrame, extrema: str = "numeric") -> DataFrame:
     """Level 1: per station, position, year and month, the measure spec and the day count."""
     return days.select(*STATION_MONTH_KEYS, *WEATHER_MEASURES).groupBy(*STATION_MONTH_KEYS).agg(
-        *spec_aggregates(WEATHER_SPEC), F.count(F.lit(1)).alias("days")
+        *spec_aggregates(WEATHER_SPEC, extrema), F.count(F.lit(1)).alias("days")
     )
 
 
-def department_months(stations_by_month: DataFrame, centres: DataFrame) -> DataFrame:
+def department_months(stations_by_month: DataFrame, centres: DataFrame, extrema: str = "numeric") -> DataFrame:
     """Level 2: station-months tagged with their nearest centre, rolled up per department-month.
 
     Each station-month weighs once.  Temperatures are converted to Celsius after
@@ -61,21 +61,22 @@ def department_months(stations_by_month: DataFrame, centres: DataFrame) -> DataF
     """
     tagged = tag_nearest(stations_by_month, centres, "LATITUDE", "LONGITUDE",
                          name_out="DEPARTEMENT", code_out="DEPNUM", per_position=True)
-    dept = rollup(tagged, WEATHER_KEYS, WEATHER_SPEC)
+    dept = rollup(tagged, WEATHER_KEYS, WEATHER_SPEC, extrema)
     return dept.withColumns({c: fahrenheit_to_celsius(c) for c in FAHRENHEIT_MEASURES}).select(*WEATHER_COLUMNS)
 
 
 def monthly_weather(obs: DataFrame, centres: DataFrame, masked: bool = False,
-                    years: range = DEFAULT_YEARS) -> DataFrame:
+                    years: range = DEFAULT_YEARS, extrema: str = "numeric") -> DataFrame:
     """Department-month weather from raw daily summaries and usable centres.
 
     With ``masked=True`` coded missing values become null before level 1 instead of
-    being averaged as data.
+    being averaged as data.  ``extrema="text"`` reproduces exports that compared
+    MAX, GUST, MXSPD and MIN as text at both levels.
     """
     days = french_days(obs, years)
     if masked:
         days = mask_missing_codes(days)
-    return department_months(station_months(days), centres)
+    return department_months(station_months(days, extrema), centres, extrema)
 
 
 def monthly_weather_from_text(obs_text: DataFrame, centres_text: DataFrame, years: range = DEFAULT_YEARS) -> DataFrame:

@@ -178,3 +178,22 @@ def test_unpivot_keeps_every_cell(spark):
     df = spark.createDataFrame([("a", "1", None, "x")], "idBank string, m2010_01 string, m2010_02 string, m2019_12 string")
     cells = unpivot_months(df, ["idBank"]).orderBy("period").collect()
     assert [(r["period"], r["cell"]) for r in cells] == [("2010-01", "1"), ("2010-02", None), ("2019-12", "x")]
+
+
+def test_text_extrema_reproduce_untyped_exports(spark):
+    base = {"STATION": "A", "LATITUDE": 45.0, "LONGITUDE": 3.0, "NAME": "X, FR", "TEMP": 50.0}
+    rows = [dict(base, DATE=f"2012-01-0{i}", MAX=v, MIN=v) for i, v in ((1, 9.5), (2, 10.2), (3, 100.4))]
+    days = french_days(_days(spark, rows))
+    numeric = station_months(days).first()
+    text = station_months(days, extrema="text").first()
+    assert (numeric["MAX"], numeric["MIN"]) == (100.4, 9.5)
+    assert (text["MAX"], text["MIN"]) == (9.5, 10.2)
+
+
+def test_attribute_lookup_last_duplicate_wins_and_rows_never_multiply(spark):
+    from climastay.operators.enrich import lookup_attribute
+
+    dim = spark.createDataFrame([("Ain", "01", 1), ("Ain", "99", 2), ("Aude", "11", 3)], "name string, code string, pos int")
+    rows = spark.createDataFrame([("Ain",), ("Ain",), ("Nowhere",), (None,)], "dep string")
+    out = lookup_attribute(rows, "dep", dim, "name", "code", "pos", miss="").collect()
+    assert sorted((r["dep"] or "", r["code"]) for r in out) == [("", ""), ("Ain", "99"), ("Ain", "99"), ("Nowhere", "")]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climastay.functions.geo import EARTH_RADIUS_M, great_circle_m
+from climastay.sources.tables import shared_dir
 
 # Largest centre table accepted for the broadcast lookup array.
 MAX_LOOKUP_CENTRES = 50_000
@@ -101,15 +102,21 @@ def _with_nearest(df: DataFrame, lookup: Column, lat: str, lon: str, radius: flo
 def tag_nearest(df: DataFrame, centres: DataFrame, lat: str, lon: str,
                 name_out: str = "departement", code_out: str = "depNum",
                 distance_out: str | None = None, per_position: bool = False,
-                radius: float = EARTH_RADIUS_M) -> DataFrame:
+                radius: float = EARTH_RADIUS_M, method: str = "auto",
+                max_centres: int = MAX_LOOKUP_CENTRES, cell_deg: float = 1.0) -> DataFrame:
     """Add the name and code (and optionally the distance) of each row's nearest centre.
 
-    The row count never changes.  With ``per_position=True`` the search runs once per
-    distinct position and the result is joined back on the position, which is the
-    right shape for daily rows: positions are few (stations times moves) while rows
-    grow with time, so the distance work stops growing with the feed.
+    The row count never changes.  ``method="broadcast"`` ships the centres as one
+    lookup array; ``"grid"`` finds the nearest centre with equi-joins on grid cells
+    (:func:`nearest_by_grid`) and never broadcasts them; ``"auto"`` counts the centre
+    table and broadcasts only up to ``max_centres`` rows.  With ``per_position=True``
+    (always, for the grid) the search runs once per distinct position and is joined
+    back on the position, which is the right shape for daily rows: positions are few
+    (stations times moves) while rows grow with time.
     """
-    lookup = centre_array(centres)
+    if method == "auto":
+        usable = centres.filter(F.col("Lat").isNotNull() & F.col("Long").isNotNull())
+        method = "broadcast" if usable.count() <= max_centres else "grid"
 
     def fields(prefix_cols: list[Column]) -> list[Column]:
         cols = prefix_cols + [F.col("_nearest.name").alias(name_out), F.col("_nearest.code").alias(code_out)]
@@ -117,25 +124,116 @@ def tag_nearest(df: DataFrame, centres: DataFrame, lat: str, lon: str,
             cols.append(F.col("_nearest.distance_m").alias(distance_out))
         return cols
 
-    if not per_position:
+    if method == "broadcast" and not per_position:
+        lookup = centre_array(centres, max_centres=max_centres)
         return _with_nearest(df, lookup, lat, lon, radius).select(*fields([F.col(c) for c in df.columns]))
 
     # The positions pass through a generator before the distinct: otherwise Catalyst
     # folds this distinct into an aggregate below ``df`` (positions are often its
-    # grouping keys) and re-reads the raw input; this way the shuffle that produced
-    # ``df`` is reused by both branches.
+    # grouping keys) and re-reads the raw input.
     positions = (
         df.select(F.explode(F.array(F.struct(F.col(lat).alias("_plat"), F.col(lon).alias("_plon")))).alias("_p"))
         .select("_p._plat", "_p._plon")
         .filter(F.col("_plat").isNotNull() & F.col("_plon").isNotNull())
         .distinct()
     )
-    tagged = _with_nearest(positions, lookup, "_plat", "_plon", radius).select(
-        *fields([F.col("_plat"), F.col("_plon")])
-    )
+    if method == "grid":
+        searched = nearest_by_grid(positions, centres, cell_deg=cell_deg, radius=radius)
+    else:
+        searched = _with_nearest(positions, centre_array(centres, max_centres=max_centres), "_plat", "_plon", radius)
+    tagged = searched.select(*fields([F.col("_plat"), F.col("_plon")]))
     joined = df.join(
         tagged,
         (F.col(lat) == F.col("_plat")) & (F.col(lon) == F.col("_plon")),
         "left",
     )
     return joined.drop("_plat", "_plon")
+
+
+def _block_safe_radius(plat: Column, pi: Column, pj: Column, r: int, cell_deg: float, radius: float) -> Column:
+    """Lower bound of the distance from a point to any position outside its searched block.
+
+    The block covers latitude cells ``pi-r..pi+r`` and longitude cells ``pj-r..pj+r``.
+    A centre outside it either differs in latitude by at least the gap to the block's
+    latitude edge (distance >= R * gap), or lies within the block's latitudes and
+    differs in longitude by at least the gap to a longitude edge, where the
+    haversine term is at least cos(lat) * min cos(block latitudes) * sin²(gap/2).
+    """
+    lo = (pi - r) * cell_deg
+    hi = (pi + r + 1) * cell_deg
+    big = F.lit(float("inf"))
+    gap_lat = F.least(
+        F.when(lo > -90.0, plat - lo).otherwise(big),
+        F.when(hi < 90.0, hi - plat).otherwise(big),
+    )
+    lat_bound = F.lit(radius) * F.radians(gap_lat)
+    if (2 * r + 1) * cell_deg >= 360.0:
+        return lat_bound
+    plon = F.col("_plon")
+    gap_lon = F.least(plon - (pj - r) * cell_deg, (pj + r + 1) * cell_deg - plon)
+    cos_min = F.least(F.cos(F.radians(F.greatest(lo, F.lit(-90.0)))), F.cos(F.radians(F.least(hi, F.lit(90.0)))))
+    h = F.sqrt(F.greatest(F.cos(F.radians(plat)) * cos_min, F.lit(0.0))) * F.sin(F.radians(gap_lon) / 2)
+    lon_bound = F.lit(2 * radius) * F.asin(F.least(h, F.lit(1.0)))
+    return F.least(lat_bound, lon_bound)
+
+
+def nearest_by_grid(positions: DataFrame, centres: DataFrame, cell_deg: float = 1.0,
+                    radius: float = EARTH_RADIUS_M, code: str = "code", name: str = "name",
+                    lat: str = "Lat", lon: str = "Long") -> DataFrame:
+    """Exact nearest centre of each distinct position ``(_plat, _plon)`` without broadcasting centres.
+
+    Centres are bucketed into ``cell_deg`` grid cells.  Each round equi-joins every
+    unresolved position with the centres of the cells around it (a block of
+    ``(2r+1)²`` cells) and keeps the best candidate when it is strictly closer than
+    the lower bound for anything outside the block; other positions go to the next
+    round with a doubled ``r``.  Rounds stop once every position is resolved or the
+    block covers the whole globe, so the result equals a full search.  Output:
+    ``_plat``, ``_plon`` and ``_nearest`` (struct ``distance_m, code, name, lat, lon``).
+    """
+    ncols = int(round(360.0 / cell_deg))
+    cells = centres.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
+        F.floor(F.col(lat) / cell_deg).cast("int").alias("_ci"),
+        F.pmod(F.floor(F.col(lon) / cell_deg).cast("int"), F.lit(ncols)).alias("_cj"),
+        F.struct(F.col(code).alias("code"), F.col(name).alias("name"),
+                 F.col(lat).cast("double").alias("lat"), F.col(lon).cast("double").alias("lon")).alias("_c"),
+    )
+    todo = positions.select("_plat", "_plon").withColumns({
+        "_pi": F.floor(F.col("_plat") / cell_deg).cast("int"),
+        "_pj": F.floor(F.col("_plon") / cell_deg).cast("int"),
+    })
+    done: DataFrame | None = None
+    r = 1
+    while True:
+        offsets = F.sequence(F.lit(-r), F.lit(r))
+        around = todo.select(
+            "*",
+            F.explode(offsets).alias("_di"),
+        ).select("*", F.explode(offsets).alias("_dj")).select(
+            "_plat", "_plon", "_pi", "_pj",
+            (F.col("_pi") + F.col("_di")).alias("_ci"),
+            F.pmod(F.col("_pj") + F.col("_dj"), F.lit(ncols)).alias("_cj"),
+        ).dropDuplicates(["_plat", "_plon", "_ci", "_cj"])
+        cand = around.join(cells, ["_ci", "_cj"]).select(
+            "_plat", "_plon", "_pi", "_pj",
+            F.struct(
+                great_circle_m("_plat", "_plon", "_c.lat", "_c.lon", radius).alias("distance_m"),
+                F.col("_c.code").alias("code"), F.col("_c.name").alias("name"),
+                F.col("_c.lat").alias("lat"), F.col("_c.lon").alias("lon"),
+            ).alias("_cand"),
+        )
+        best = cand.groupBy("_plat", "_plon", "_pi", "_pj").agg(F.min("_cand").alias("_nearest"))
+        scored = todo.join(best, ["_plat", "_plon", "_pi", "_pj"], "left").withColumn(
+            "_safe", _block_safe_radius(F.col("_plat"), F.col("_pi"), F.col("_pj"), r, cell_deg, radius)
+        )
+        whole_globe = (2 * r + 1) * cell_deg >= 360.0 and r * cell_deg >= 180.0
+        ok = F.lit(True) if whole_globe else F.col("_nearest.distance_m") < F.col("_safe")
+        resolved = scored.filter(ok).select("_plat", "_plon", "_nearest")
+        done = resolved if done is None else done.unionByName(resolved)
+        if whole_globe:
+            return done
+        todo = scored.filter(~ok | F.col("_nearest").isNull()).select("_plat", "_plon", "_pi", "_pj")
+        shared_dir(positions.sparkSession)
+        todo = todo.checkpoint(eager=True)
+        if todo.isEmpty():
+            return done
+        r *= 2

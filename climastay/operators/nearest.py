@@ -9,6 +9,8 @@ the minimum of its distances, computed inside one projection.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -177,63 +179,82 @@ def _block_safe_radius(plat: Column, pi: Column, pj: Column, r: int, cell_deg: f
     return F.least(lat_bound, lon_bound)
 
 
+def _cell_sizes(cell_deg: float) -> list[float]:
+    """Cell sizes of the successive rounds: about doubling, each dividing 360 degrees."""
+    if abs(360.0 / cell_deg - round(360.0 / cell_deg)) > 1e-9:
+        raise ValueError("cell_deg must divide 360 degrees")
+    sizes = [cell_deg]
+    while sizes[-1] < 180.0:
+        m = int(math.ceil(2 * sizes[-1] / cell_deg - 1e-9))
+        while abs(360.0 / (cell_deg * m) - round(360.0 / (cell_deg * m))) > 1e-9:
+            m += 1
+        sizes.append(cell_deg * m)
+    return sizes
+
+
 def nearest_by_grid(positions: DataFrame, centres: DataFrame, cell_deg: float = 1.0,
                     radius: float = EARTH_RADIUS_M, code: str = "code", name: str = "name",
                     lat: str = "Lat", lon: str = "Long") -> DataFrame:
     """Exact nearest centre of each distinct position ``(_plat, _plon)`` without broadcasting centres.
 
-    Centres are bucketed into ``cell_deg`` grid cells.  Each round equi-joins every
-    unresolved position with the centres of the cells around it (a block of
-    ``(2r+1)²`` cells) and keeps the best candidate when it is strictly closer than
-    the lower bound for anything outside the block; other positions go to the next
-    round with a doubled ``r``.  Rounds stop once every position is resolved or the
-    block covers the whole globe, so the result equals a full search.  Output:
-    ``_plat``, ``_plon`` and ``_nearest`` (struct ``distance_m, code, name, lat, lon``).
+    Each round buckets the centres into grid cells and equi-joins every unresolved
+    position with the centres of the 3 x 3 cells around it; the best candidate is
+    kept when it is strictly closer than the lower bound for anything outside that
+    block.  Unresolved positions go to the next round with cells about twice as
+    large, so every round explodes a position into 9 cells only, and a round with
+    cells of 180 degrees or more covers the globe: the result equals a full search.
+    Output: ``_plat``, ``_plon`` and ``_nearest`` (struct ``distance_m, code, name,
+    lat, lon``).
     """
-    ncols = int(round(360.0 / cell_deg))
-    cells = centres.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
-        F.floor(F.col(lat) / cell_deg).cast("int").alias("_ci"),
-        F.pmod(F.floor(F.col(lon) / cell_deg).cast("int"), F.lit(ncols)).alias("_cj"),
+    usable = centres.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
+        F.col(lat).cast("double").alias("_clat"), F.col(lon).cast("double").alias("_clon"),
         F.struct(F.col(code).alias("code"), F.col(name).alias("name"),
                  F.col(lat).cast("double").alias("lat"), F.col(lon).cast("double").alias("lon")).alias("_c"),
     )
-    todo = positions.select("_plat", "_plon").withColumns({
-        "_pi": F.floor(F.col("_plat") / cell_deg).cast("int"),
-        "_pj": F.floor(F.col("_plon") / cell_deg).cast("int"),
-    })
+    todo = positions.select("_plat", "_plon")
     done: DataFrame | None = None
-    r = 1
-    while True:
-        offsets = F.sequence(F.lit(-r), F.lit(r))
-        around = todo.select(
-            "*",
-            F.explode(offsets).alias("_di"),
-        ).select("*", F.explode(offsets).alias("_dj")).select(
-            "_plat", "_plon", "_pi", "_pj",
-            (F.col("_pi") + F.col("_di")).alias("_ci"),
-            F.pmod(F.col("_pj") + F.col("_dj"), F.lit(ncols)).alias("_cj"),
-        ).dropDuplicates(["_plat", "_plon", "_ci", "_cj"])
+    offsets = F.sequence(F.lit(-1), F.lit(1))
+    for size in _cell_sizes(cell_deg):
+        ncols = int(round(360.0 / size))
+        cells = usable.select(
+            F.floor(F.col("_clat") / size).cast("int").alias("_ci"),
+            F.pmod(F.floor(F.col("_clon") / size).cast("int"), F.lit(ncols)).alias("_cj"),
+            "_c",
+        )
+        here = todo.withColumns({
+            "_pi": F.floor(F.col("_plat") / size).cast("int"),
+            "_pj": F.floor(F.col("_plon") / size).cast("int"),
+        })
+        around = (
+            here.select("*", F.explode(offsets).alias("_di"))
+            .select("*", F.explode(offsets).alias("_dj"))
+            .select(
+                "_plat", "_plon", "_pi", "_pj",
+                (F.col("_pi") + F.col("_di")).alias("_ci"),
+                F.pmod(F.col("_pj") + F.col("_dj"), F.lit(ncols)).alias("_cj"),
+            )
+            .dropDuplicates(["_plat", "_plon", "_ci", "_cj"])
+        )
         cand = around.join(cells, ["_ci", "_cj"]).select(
-            "_plat", "_plon", "_pi", "_pj",
+            "_plat", "_plon",
             F.struct(
                 great_circle_m("_plat", "_plon", "_c.lat", "_c.lon", radius).alias("distance_m"),
                 F.col("_c.code").alias("code"), F.col("_c.name").alias("name"),
                 F.col("_c.lat").alias("lat"), F.col("_c.lon").alias("lon"),
             ).alias("_cand"),
         )
-        best = cand.groupBy("_plat", "_plon", "_pi", "_pj").agg(F.min("_cand").alias("_nearest"))
-        scored = todo.join(best, ["_plat", "_plon", "_pi", "_pj"], "left").withColumn(
-            "_safe", _block_safe_radius(F.col("_plat"), F.col("_pi"), F.col("_pj"), r, cell_deg, radius)
+        best = cand.groupBy("_plat", "_plon").agg(F.min("_cand").alias("_nearest"))
+        scored = here.join(best, ["_plat", "_plon"], "left").withColumn(
+            "_safe", _block_safe_radius(F.col("_plat"), F.col("_pi"), F.col("_pj"), 1, size, radius)
         )
-        whole_globe = (2 * r + 1) * cell_deg >= 360.0 and r * cell_deg >= 180.0
-        ok = F.lit(True) if whole_globe else F.col("_nearest.distance_m") < F.col("_safe")
+        whole_globe = size >= 180.0
+        ok = F.lit(True) if whole_globe else F.coalesce(F.col("_nearest.distance_m") < F.col("_safe"), F.lit(False))
         resolved = scored.filter(ok).select("_plat", "_plon", "_nearest")
         done = resolved if done is None else done.unionByName(resolved)
         if whole_globe:
-            return done
-        todo = scored.filter(~ok | F.col("_nearest").isNull()).select("_plat", "_plon", "_pi", "_pj")
+            break
         shared_dir(positions.sparkSession)
-        todo = todo.checkpoint(eager=True)
+        todo = scored.filter(~ok).select("_plat", "_plon").checkpoint(eager=True)
         if todo.isEmpty():
-            return done
-        r *= 2
+            break
+    return done

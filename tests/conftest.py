@@ -24,6 +24,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.driver.memory", "4g")
         .config("spark.checkpoint.dir", f"{scratch}/shared")
         .getOrCreate()
     )

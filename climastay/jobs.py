@@ -89,7 +89,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="output folder (or final table for refresh-month)")
     parser.add_argument("--month", action="append", help="yyyy-MM; repeat for several months")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"climastay-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"climastay-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     if args.job == "weather-nights":
         write_weather_with_nights(spark, args.tables, args.out)
     elif args.job == "archive":

@@ -12,7 +12,8 @@ Each job reads the input tables from ``tables_dir`` and writes under ``out_dir``
   replaces that month's partition of the final Parquet table only.
 * ``dedup``: the latest version of each station-day, as a Parquet table.
 
-Run ``python -m climastay.jobs <job> --tables DIR --out DIR [--month yyyy-MM]``.
+Run ``python -m climastay.jobs <job> --tables DIR --out DIR [--month yyyy-MM]
+[--input-bytes N --cores C]``; the last two size shuffles and file splits.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from climastay.plans.gazetteer import centroid_gazetteer_normalize
 from climastay.plans.hotels import hotel_nights_by_residence, hotel_nights_long
 from climastay.plans.observations import dedup_latest, read_observations, rejects, validate, with_year_month
 from climastay.plans.weather import monthly_weather
+from climastay.settings import recommended_settings
 from climastay.sources.sinks import overwrite_partitions, write_single_csv, write_table
 
 
@@ -88,8 +90,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", required=True, help="output folder (or final table for refresh-month)")
     parser.add_argument("--month", action="append", help="yyyy-MM; repeat for several months")
+    parser.add_argument("--input-bytes", type=int, default=0, help="approximate input size, to size shuffles")
+    parser.add_argument("--cores", type=int, default=0, help="executor cores of the cluster, to size shuffles")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"climastay-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
+    builder = SparkSession.builder.appName(f"climastay-{args.job}").config("spark.ui.enabled", "false")
+    if args.input_bytes and args.cores:
+        for key, value in recommended_settings(args.input_bytes, args.cores).items():
+            builder = builder.config(key, value)
+    spark = builder.getOrCreate()
     if args.job == "weather-nights":
         write_weather_with_nights(spark, args.tables, args.out)
     elif args.job == "archive":

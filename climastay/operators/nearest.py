@@ -118,7 +118,8 @@ def tag_nearest(df: DataFrame, centres: DataFrame, lat: str, lon: str,
     """
     if method == "auto":
         usable = centres.filter(F.col("Lat").isNotNull() & F.col("Long").isNotNull())
-        method = "broadcast" if usable.count() <= max_centres else "grid"
+        # Counting stops after one row past the bound, however large the table is.
+        method = "broadcast" if usable.limit(max_centres + 1).count() <= max_centres else "grid"
 
     def fields(prefix_cols: list[Column]) -> list[Column]:
         cols = prefix_cols + [F.col("_nearest.name").alias(name_out), F.col("_nearest.code").alias(code_out)]

@@ -39,10 +39,9 @@ OBSERVATION_SCHEMA = _schema(
      ("ELEVATION", DoubleType()), ("NAME", StringType())]
     + [(m, DoubleType()) for m in ("TEMP", "DEWP", "SLP", "STP", "VISIB", "WDSP", "MXSPD", "GUST", "MAX", "MIN",
                                    "PRCP", "SNDP")]
-    + [("FRSHTT", StringType()), ("ingested_at", TimestampType()), ("year", IntegerType()), ("month", IntegerType()),
-       ("_bucket", IntegerType())]
+    + [("FRSHTT", StringType()), ("ingested_at", TimestampType()), ("year", IntegerType()), ("month", IntegerType())]
 )
-OBSERVATION_PARTITIONS = ("year", "month", "_bucket")
+OBSERVATION_PARTITIONS = ("year", "month")
 SERIES_SCHEMA = _schema(
     [("idBank", StringType()), ("period", StringType()), ("value", DoubleType()), ("source", StringType()),
      ("revision", IntegerType()), ("published_at", TimestampType()), ("_rank", IntegerType()), ("_year", StringType())]
@@ -118,15 +117,13 @@ def streaming_monthly_weather_upsert(spark: SparkSession, tables_dir: str) -> Da
 # --- station-day deduplication ---------------------------------------------------------
 
 
-def start_observation_dedup(feed: DataFrame, root: str, available_now: bool = True,
-                            buckets: int = 32) -> StreamingQuery:
+def start_observation_dedup(feed: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     """Keep ``<root>/current`` holding the latest version of each station-day read so far.
 
-    Valid rows of each batch are merged with the same rule as the batch job (latest
-    ``ingested_at``, then TEMP, MAX, MIN) into the partitions they fall in: year,
-    month and a hash bucket of the station, so late rows of a few stations rewrite a
-    few slices of a month rather than whole months.  Invalid rows go to
-    ``<root>/quarantine/batch_id=<n>``, rewritten whole if a batch is replayed.
+    Valid rows of each batch are merged into the month partitions they fall in with
+    the same rule as the batch job (latest ``ingested_at``, then TEMP, MAX, MIN);
+    invalid rows go to ``<root>/quarantine/batch_id=<n>``, rewritten whole if a batch
+    is replayed.
     """
     spark = feed.sparkSession
     cur_path, q_path = f"{root}/current", f"{root}/quarantine"
@@ -136,9 +133,7 @@ def start_observation_dedup(feed: DataFrame, root: str, available_now: bool = Tr
         batch = batch.persist()
         try:
             rejects(batch).write.mode("overwrite").parquet(f"{q_path}/batch_id={batch_id}")
-            valid = with_year_month(validate(batch)).withColumn(
-                "_bucket", F.pmod(F.xxhash64("STATION"), F.lit(buckets)).cast("int")
-            )
+            valid = with_year_month(validate(batch))
             merge_partitions(
                 spark, cur_path, OBSERVATION_SCHEMA, OBSERVATION_PARTITIONS, valid,
                 lambda df: latest_per_key(df, ("STATION", "DATE"), VERSION_PRIORITY),

@@ -1,12 +1,11 @@
-"""Hand-worked cases for the expressions and operators, on small tables built here."""
+"""Hand-worked cases for the expressions and operators, on small tables built here.
 
-from __future__ import annotations
+Names, codes and values in these tables are made up for the tests.
+"""
 
-import math
+from __future__ import annotations
 
 import pytest
-from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from climastay.functions.dates import iso_date
 from climastay.functions.geo import dms_to_decimal, great_circle_m

@@ -16,6 +16,7 @@ from climastay.schema import OBSERVATION_COLUMNS, WEATHER_COLUMNS
 from climastay.streaming import jobs
 from climastay.streaming.feeds import file_feed, read_target
 from tests.compare import assert_same_rows
+from tests.conftest import data_root
 from pyspark.sql import functions as F
 
 
@@ -34,7 +35,7 @@ def _split_table(src: str, dest: str, parts: int, order_by: str) -> list[str]:
 
 
 @pytest.fixture()
-def feed_dirs(sf0001):
+def feed_dirs():
     root = tempfile.mkdtemp(prefix="climastay-feed-")
     staged = os.path.join(root, "staged")
     feed = os.path.join(root, "feed")
@@ -51,7 +52,9 @@ def _arrive(paths: list[str], feed: str) -> None:
         os.link(p, os.path.join(feed, os.path.basename(p)))
 
 
-def test_monthly_weather_upsert_resumes_and_matches_batch(spark, sf0001, feed_dirs):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_monthly_weather_upsert_resumes_and_matches_batch(spark, folder, feed_dirs):
+    sf0001 = os.path.join(data_root(), folder)
     root, staged, feed = feed_dirs
     # Arrival order is the reverse of ingestion order, so most rows of later files are "late".
     parts = _stage(sf0001, staged, "observations", "ingested_at")[::-1]
@@ -70,7 +73,9 @@ def test_monthly_weather_upsert_resumes_and_matches_batch(spark, sf0001, feed_di
     assert_same_rows(again, expected, rel=1e-9, abs_=1e-6)
 
 
-def test_observation_dedup_stream_matches_batch(spark, sf0001, feed_dirs):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_observation_dedup_stream_matches_batch(spark, folder, feed_dirs):
+    sf0001 = os.path.join(data_root(), folder)
     root, staged, feed = feed_dirs
     parts = _stage(sf0001, staged, "observations", "ingested_at", parts=3)
     target = os.path.join(root, "target")

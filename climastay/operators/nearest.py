@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climastay.functions.geo import EARTH_RADIUS_M, great_circle_m
-from climastay.sources.tables import shared_dir
+from climastay.sources.tables import new_shared_path, shared_dir
 
 # Largest centre table accepted for the broadcast lookup array.
 MAX_LOOKUP_CENTRES = 50_000
+# Largest table of tagged positions broadcast back to the rows (about 50 bytes a row).
+MAX_BROADCAST_POSITIONS = 1_000_000
 
 
 def _c(c: Column | str) -> Column:
@@ -105,7 +107,8 @@ def tag_nearest(df: DataFrame, centres: DataFrame, lat: str, lon: str,
                 name_out: str = "departement", code_out: str = "depNum",
                 distance_out: str | None = None, per_position: bool = False,
                 radius: float = EARTH_RADIUS_M, method: str = "auto",
-                max_centres: int = MAX_LOOKUP_CENTRES, cell_deg: float = 1.0) -> DataFrame:
+                max_centres: int = MAX_LOOKUP_CENTRES, cell_deg: float = 1.0,
+                materialize: bool = False) -> DataFrame:
     """Add the name and code (and optionally the distance) of each row's nearest centre.
 
     The row count never changes.  ``method="broadcast"`` ships the centres as one
@@ -115,6 +118,11 @@ def tag_nearest(df: DataFrame, centres: DataFrame, lat: str, lon: str,
     (always, for the grid) the search runs once per distinct position and is joined
     back on the position, which is the right shape for daily rows: positions are few
     (stations times moves) while rows grow with time.
+
+    With ``materialize=True`` the tagged positions are written once to the shared
+    folder and counted; up to ``MAX_BROADCAST_POSITIONS`` rows they are broadcast, so
+    the rows of ``df`` are never shuffled for the join, and beyond that Spark joins
+    them by shuffle.  Use it when ``df`` is large (daily rows).
     """
     if method == "auto":
         usable = centres.filter(F.col("Lat").isNotNull() & F.col("Long").isNotNull())
@@ -145,6 +153,13 @@ def tag_nearest(df: DataFrame, centres: DataFrame, lat: str, lon: str,
     else:
         searched = _with_nearest(positions, centre_array(centres, max_centres=max_centres), "_plat", "_plon", radius)
     tagged = searched.select(*fields([F.col("_plat"), F.col("_plon")]))
+    if materialize:
+        spark = df.sparkSession
+        path = new_shared_path(spark, "tagged-positions")
+        tagged.write.parquet(path)
+        tagged = spark.read.parquet(path)
+        if tagged.count() <= MAX_BROADCAST_POSITIONS:
+            tagged = F.broadcast(tagged)
     joined = df.join(
         tagged,
         (F.col(lat) == F.col("_plat")) & (F.col(lon) == F.col("_plon")),

@@ -194,15 +194,17 @@ def french_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tagged_french_valid(spark: SparkSession, tables_dir: str, years: range | None = None) -> DataFrame:
     """French validated summaries with the nearest department of their position.
 
-    The search runs once per distinct position and is broadcast back to the rows;
-    finding the positions costs a second, narrow scan of the feed (position and
-    filter columns only), far cheaper than searching per daily row.
+    The search runs once per distinct position; the tagged positions are written
+    to the shared folder, counted and broadcast back to the rows, so the daily rows
+    are never shuffled for the join.  Finding the positions costs a second, narrow
+    scan of the feed (position and filter columns only), far cheaper than searching
+    per daily row.
     """
     rows = french_valid(spark, tables_dir)
     if years is not None:
         rows = rows.filter(F.year("DATE").between(years.start, years.stop - 1))
     return tag_nearest(rows, usable_centres(spark, tables_dir), "LATITUDE", "LONGITUDE",
-                       name_out="DEPARTEMENT", code_out="DEPNUM", per_position=True)
+                       name_out="DEPARTEMENT", code_out="DEPNUM", per_position=True, materialize=True)
 
 
 def daily_department_weather(spark: SparkSession, tables_dir: str) -> DataFrame:

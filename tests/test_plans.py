@@ -55,3 +55,14 @@ def test_nearest_search_never_runs_in_a_scan_filter(spark, sf0001):
 def test_latest_version_combines_before_the_shuffle(spark, sf0001):
     text = plan_text(observations.observations_dedup_latest(spark, sf0001))
     assert "partial_max" in text
+
+
+def test_daily_rows_are_joined_to_broadcast_positions_without_a_shuffle(spark, sf0001):
+    for job in (weather.daily_department_weather, weather.department_record_temperatures):
+        text = plan_text(job(spark, sf0001))
+        feed_scans = re.findall(r"Location: .*observations", text)
+        assert len(feed_scans) == 1, job.__name__
+        assert "BroadcastHashJoin LeftOuter BuildRight" in text
+        tree = text[: text.index("\n\n")]
+        left_branch = tree[tree.index("BroadcastHashJoin"):].split("+- BroadcastExchange")[0]
+        assert "Exchange" not in left_branch.replace("BroadcastExchange", ""), job.__name__

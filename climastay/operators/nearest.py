@@ -108,7 +108,7 @@ def tag_nearest(df: DataFrame, centres: DataFrame, lat: str, lon: str,
                 distance_out: str | None = None, per_position: bool = False,
                 radius: float = EARTH_RADIUS_M, method: str = "auto",
                 max_centres: int = MAX_LOOKUP_CENTRES, cell_deg: float = 1.0,
-                materialize: bool = False) -> DataFrame:
+                materialize: bool = False, centre_lat: str = "Lat", centre_lon: str = "Long") -> DataFrame:
     """Add the name and code (and optionally the distance) of each row's nearest centre.
 
     The row count never changes.  ``method="broadcast"`` ships the centres as one
@@ -125,7 +125,7 @@ def tag_nearest(df: DataFrame, centres: DataFrame, lat: str, lon: str,
     them by shuffle.  Use it when ``df`` is large (daily rows).
     """
     if method == "auto":
-        usable = centres.filter(F.col("Lat").isNotNull() & F.col("Long").isNotNull())
+        usable = centres.filter(F.col(centre_lat).isNotNull() & F.col(centre_lon).isNotNull())
         # Counting stops after one row past the bound, however large the table is.
         method = "broadcast" if usable.limit(max_centres + 1).count() <= max_centres else "grid"
 
@@ -136,7 +136,7 @@ def tag_nearest(df: DataFrame, centres: DataFrame, lat: str, lon: str,
         return cols
 
     if method == "broadcast" and not per_position:
-        lookup = centre_array(centres, max_centres=max_centres)
+        lookup = centre_array(centres, lat=centre_lat, lon=centre_lon, max_centres=max_centres)
         return _with_nearest(df, lookup, lat, lon, radius).select(*fields([F.col(c) for c in df.columns]))
 
     # The positions pass through a generator before the distinct: otherwise Catalyst
@@ -149,9 +149,10 @@ def tag_nearest(df: DataFrame, centres: DataFrame, lat: str, lon: str,
         .distinct()
     )
     if method == "grid":
-        searched = nearest_by_grid(positions, centres, cell_deg=cell_deg, radius=radius)
+        searched = nearest_by_grid(positions, centres, cell_deg=cell_deg, radius=radius, lat=centre_lat, lon=centre_lon)
     else:
-        searched = _with_nearest(positions, centre_array(centres, max_centres=max_centres), "_plat", "_plon", radius)
+        lookup = centre_array(centres, lat=centre_lat, lon=centre_lon, max_centres=max_centres)
+        searched = _with_nearest(positions, lookup, "_plat", "_plon", radius)
     tagged = searched.select(*fields([F.col("_plat"), F.col("_plon")]))
     if materialize:
         spark = df.sparkSession

@@ -68,3 +68,20 @@ def test_month_refresh_replaces_one_partition(spark, sf0001):
     month = jobs.weather_nights_for_month(spark, sf0001, "2015-07")
     expected = full.filter((F.col("YEAR") == "2015") & (F.col("MO") == "07"))
     assert_same_rows(month, expected.toPandas())
+
+
+def test_command_line_dedup_writes_one_row_per_station_day(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="climastay-cli-")
+    jobs.main(["dedup", "--tables", sf0001, "--out", out, "--input-bytes", str(10 ** 9), "--cores", "8"])
+    current = spark.read.parquet(os.path.join(out, "current"))
+    assert current.count() == current.select("STATION", "DATE").distinct().count() > 0
+
+
+def test_settings_scale_shuffles_with_input_and_cores():
+    from climastay.settings import MAX_SHUFFLE_PARTITIONS, recommended_settings
+
+    small = recommended_settings(10 * 1024 ** 2, 8)
+    large = recommended_settings(100 * 1024 ** 4, 4000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(large["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"

@@ -268,14 +268,15 @@ def station_daily(valid: DataFrame) -> DataFrame:
     return valid.groupBy("STATION", "DATE").agg(F.max("MAX").alias("day_max"), F.avg("TEMP").alias("day_temp"))
 
 
-def station_heatwave_spells(spark: SparkSession, tables_dir: str, hot_f: float = HOT_DAY_F,
-                            min_days: int = MIN_SPELL_DAYS) -> DataFrame:
-    """Runs of at least ``min_days`` consecutive hot days per station.
+def heatwave_spells(valid: DataFrame, hot_f: float = HOT_DAY_F, min_days: int = MIN_SPELL_DAYS) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive hot days per station, from validated rows.
 
-    Gaps-and-islands: hot days minus their rank within the station give a constant
-    per run of consecutive dates.  The window holds one row per station-day.
+    A station's daily maximum is the greatest non-null MAX of its rows that day; a
+    day is hot at ``hot_f`` °F or more.  Gaps-and-islands: hot days minus their rank
+    within the station give a constant per run of consecutive dates, so a missing or
+    cooler day ends a run.  The window holds one row per station-day.
     """
-    days = station_daily(observations_validate(spark, tables_dir)).filter(F.col("day_max") >= hot_f)
+    days = station_daily(valid).filter(F.col("day_max") >= hot_f)
     w = Window.partitionBy("STATION").orderBy("DATE")
     islands = days.withColumn("_run", F.date_sub(F.col("DATE"), F.row_number().over(w)))
     spells = islands.groupBy("STATION", "_run").agg(
@@ -286,6 +287,12 @@ def station_heatwave_spells(spark: SparkSession, tables_dir: str, hot_f: float =
                          fahrenheit_to_celsius("_peak").alias("peak_max_c"))
 
 
+def station_heatwave_spells(spark: SparkSession, tables_dir: str, hot_f: float = HOT_DAY_F,
+                            min_days: int = MIN_SPELL_DAYS) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive hot days per station of the validated feed."""
+    return heatwave_spells(observations_validate(spark, tables_dir), hot_f, min_days)
+
+
 def station_rolling_week_temperature(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
     """Trailing ``days``-day mean of each station's daily mean temperature (°F).
 

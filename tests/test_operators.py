@@ -6,6 +6,7 @@ Names, codes and values in these tables are made up for the tests.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from climastay.functions.dates import iso_date
 from climastay.functions.geo import dms_to_decimal, great_circle_m
@@ -217,3 +218,30 @@ def test_grid_search_equals_a_full_search(spark, sf001):
         grid = {(r["lat"], r["lon"]): (r["depNum"], r["departement"])
                 for r in tag_nearest(points, centres, "lat", "lon", method="grid", cell_deg=cell).collect()}
         assert grid == full
+
+
+def test_heatwave_spells_break_on_gaps_and_cool_days(spark):
+    import datetime as dt
+
+    from climastay.plans.weather import heatwave_spells
+
+    d = dt.date.fromisoformat
+    rows = [
+        # S1: 1-3 hot (3 days), the 2nd has two rows, one cool and one hot; 4th cool; 5-6 hot (too short)
+        ("S1", d("2015-07-01"), 90.0), ("S1", d("2015-07-02"), 80.0), ("S1", d("2015-07-02"), 95.0),
+        ("S1", d("2015-07-03"), 86.0), ("S1", d("2015-07-04"), 85.9), ("S1", d("2015-07-05"), 99.0),
+        ("S1", d("2015-07-06"), 99.0),
+        # S2: hot days around a day without a maximum, and around a missing day
+        ("S2", d("2015-07-01"), 90.0), ("S2", d("2015-07-02"), 90.0), ("S2", d("2015-07-03"), None),
+        ("S2", d("2015-07-04"), 90.0), ("S2", d("2015-07-05"), 90.0), ("S2", d("2015-07-07"), 90.0),
+        # S3: a run across a month end, with repeated rows
+        ("S3", d("2015-07-30"), 100.0), ("S3", d("2015-07-30"), 100.0), ("S3", d("2015-07-31"), 88.0),
+        ("S3", d("2015-08-01"), 87.0), ("S3", d("2015-08-02"), 91.0),
+    ]
+    valid = spark.createDataFrame(rows, "STATION string, DATE date, MAX double").withColumn("TEMP", F.lit(None).cast("double"))
+    got = sorted((r["STATION"], str(r["start_date"]), str(r["end_date"]), r["days"], round(r["peak_max_c"], 6))
+                 for r in heatwave_spells(valid).collect())
+    assert got == [
+        ("S1", "2015-07-01", "2015-07-03", 3, round((95.0 - 32) * 5 / 9, 6)),
+        ("S3", "2015-07-30", "2015-08-02", 4, round((100.0 - 32) * 5 / 9, 6)),
+    ]

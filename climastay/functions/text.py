@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional '.' and digits, nothing else.
-PLAIN_NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?$"
+PLAIN_NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?\z"
 
 # A department zone label: a code of digits, 2A or 2B, then ' - ', then a non-empty name.
-ZONE_LABEL_PATTERN = r"^(\d+|2A|2B) - (.+)$"
+ZONE_LABEL_PATTERN = r"(?s)^(\d+|2A|2B) - (.+)\z"
 
 
 def _col(c: Column | str) -> Column:

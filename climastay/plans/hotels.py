@@ -53,6 +53,19 @@ def series_values_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return values_long(read_values(spark, tables_dir))
 
 
+def department_series(catalog: DataFrame, label_pattern: str = ZONE_LABEL_PATTERN) -> DataFrame:
+    """Monthly night series of departments: ``idBank``, department name and residence."""
+    return monthly_night_series(catalog).select(
+        "idBank", zone_name("departement", label_pattern).alias("departement"), "residence"
+    ).filter(F.col("departement").isNotNull())
+
+
+def hotel_groups(catalog: DataFrame, values: DataFrame) -> DataFrame:
+    """Departments and residences with a monthly night series, whether or not it holds a number."""
+    return department_series(catalog).join(values.select("idBank"), "idBank", "left_semi").select(
+        "departement", "residence").distinct()
+
+
 def nights_long(catalog: DataFrame, values: DataFrame, label_pattern: str = ZONE_LABEL_PATTERN) -> DataFrame:
     """Hotel nights by department, residence and period (long form of the hotel table).
 
@@ -62,9 +75,7 @@ def nights_long(catalog: DataFrame, values: DataFrame, label_pattern: str = ZONE
     department, residence and month.  A combination without any numeric cell has
     no row.
     """
-    series = monthly_night_series(catalog).select(
-        "idBank", zone_name("departement", label_pattern).alias("departement"), "residence"
-    ).filter(F.col("departement").isNotNull())
+    series = department_series(catalog, label_pattern)
     cells = values_long(values)
     return (
         cells.join(series, "idBank")
@@ -85,8 +96,14 @@ def hotel_nights_by_residence(spark: SparkSession, tables_dir: str, years: range
     A month without any numeric value is null.  ``months=range(1, 12)`` leaves out
     December, as an earlier version of this table did.
     """
-    long = hotel_nights_long(spark, tables_dir)
-    return pivot_periods(long, ["departement", "residence"], "period", "nights", month_periods(years, months))
+    catalog, values = read_catalog(spark, tables_dir), read_values(spark, tables_dir)
+    periods = month_periods(years, months)
+    wide = pivot_periods(nights_long(catalog, values), ["departement", "residence"], "period", "nights", periods)
+    # Groups without any numeric cell keep their row, with nulls throughout.
+    groups = hotel_groups(catalog, values)
+    return groups.withColumnsRenamed({"departement": "_d", "residence": "_r"}).join(
+        wide, F.col("_d").eqNullSafe(F.col("departement")) & F.col("_r").eqNullSafe(F.col("residence")), "left",
+    ).select(F.col("_d").alias("departement"), F.col("_r").alias("residence"), *periods)
 
 
 def series_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:

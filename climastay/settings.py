@@ -10,7 +10,6 @@ MB = 1024 * 1024
 TARGET_SHUFFLE_BYTES = 256 * MB
 # Largest split of a Parquet file read by one task.
 MAX_SPLIT_BYTES = 256 * MB
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def recommended_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
@@ -28,7 +27,7 @@ def recommended_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * MB),
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.shuffle.partitions": str(min(partitions, MAX_SHUFFLE_PARTITIONS)),
+        "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(MAX_SPLIT_BYTES),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.streaming.stateStore.providerClass":

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from climastay.sources.sinks import overwrite_partitions
-from climastay.sources.tables import new_shared_path
+from climastay.sources.tables import new_shared_path, table_path
 
 
 def file_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -28,6 +28,21 @@ def file_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
     return reader.parquet(folder)
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """File system and path object of ``path``, wherever it is stored."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def table_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Stream the table ``name``, stored as one Parquet file or as a folder of part files."""
+    path = table_path(tables_dir, name)
+    files, hadoop_path = _hadoop(spark, path)
+    if files.getFileStatus(hadoop_path).isDirectory():
+        return file_feed(spark, path)
+    return file_feed(spark, tables_dir, hadoop_path.getName())
+
+
 def read_target(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A partitioned target table read back with its declared schema.
 
@@ -38,9 +53,16 @@ def read_target(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 def init_target(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str],
                 initial: DataFrame | None = None) -> None:
-    """Create the target table once; an existing table is left as it is (resume)."""
-    df = initial if initial is not None else spark.createDataFrame([], schema)
-    df.select(*schema.fieldNames()).write.mode("ignore").partitionBy(*partition_by).parquet(path)
+    """Create the target table once; a table that was written completely is left as it is (resume).
+
+    A stop while the first rows were written leaves a folder without its success
+    marker; those partitions are then written again.
+    """
+    files, marker = _hadoop(spark, f"{path}/_SUCCESS")
+    if not files.exists(marker):
+        df = initial if initial is not None else spark.createDataFrame([], schema)
+        overwrite_partitions(df.select(*schema.fieldNames()), path, partition_by)
+        files.create(marker).close()
 
 
 def _layout(df: DataFrame, partition_by: Sequence[str], compact: bool) -> DataFrame:
@@ -49,6 +71,22 @@ def _layout(df: DataFrame, partition_by: Sequence[str], compact: bool) -> DataFr
     return df.repartition(*partition_by) if compact else df
 
 
+def touched_partitions(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str],
+                       changes: DataFrame) -> DataFrame:
+    """The rows of ``path`` in the partitions that ``changes`` fall in; other partitions are not read.
+
+    The touched partition values are fetched and tested as literals, which Spark uses to
+    leave out folders; there is at most one value per partition of the table.
+    """
+    touched = changes.select(*partition_by).distinct().collect()
+    inside = F.lit(True)
+    for name in partition_by:
+        values = {row[name] for row in touched}
+        inside = inside & (F.col(name).isin(*(values - {None})) | (F.col(name).isNull() & F.lit(None in values)))
+    keys = spark.createDataFrame(touched, changes.select(*partition_by).schema)
+    return read_target(spark, path, schema).filter(inside).join(F.broadcast(keys), list(partition_by), "left_semi")
+
+
 def merge_partitions(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str],
                      changes: DataFrame, combine: Callable[[DataFrame], DataFrame], compact: bool = False) -> None:
     """Merge ``changes`` into the partitions of ``path`` they fall in.
@@ -60,8 +98,7 @@ def merge_partitions(spark: SparkSession, path: str, schema: StructType, partiti
     must be idempotent, so merging the same changes twice gives the same table.
     ``compact`` writes one file per partition, for small aggregate tables.
     """
-    touched = changes.select(*partition_by).distinct()
-    current = read_target(spark, path, schema).join(touched, list(partition_by), "left_semi")
+    current = touched_partitions(spark, path, schema, partition_by, changes)
     merged = combine(current.unionByName(changes.select(*schema.fieldNames())))
     _swap_in(spark, _layout(merged.select(*schema.fieldNames()), partition_by, compact), path, schema, partition_by)
 
@@ -83,10 +120,5 @@ def _swap_in(spark: SparkSession, rows: DataFrame, path: str, schema: StructType
     rows.write.parquet(staging)
     staged = spark.read.schema(schema).parquet(staging)
     overwrite_partitions(staged, path, partition_by)
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(staging)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
-
-
-def no_rows(df: DataFrame) -> bool:
-    return df.select(F.lit(1)).limit(1).count() == 0
+    files, made_here = _hadoop(spark, staging)
+    files.delete(made_here, True)

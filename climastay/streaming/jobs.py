@@ -18,7 +18,9 @@ from climastay.plans.observations import VERSION_PRIORITY, reject_reason, reject
 from climastay.plans.weather import STATION_MONTH_KEYS, department_months, french_days, is_french
 from climastay.schema import OBSERVATION_COLUMNS, WEATHER_COLUMNS, WEATHER_MEASURES, WEATHER_SPEC
 from climastay.sources.tables import new_shared_path
-from climastay.streaming.feeds import file_feed, init_target, merge_partitions, read_target, replace_partitions
+from climastay.streaming.feeds import (
+    init_target, merge_partitions, read_target, replace_partitions, table_feed, touched_partitions,
+)
 
 
 def _schema(fields: list[tuple[str, object]]) -> StructType:
@@ -96,8 +98,7 @@ def start_monthly_weather_upsert(feed: DataFrame, centres: DataFrame, root: str,
                 spark, sm_path, STATION_MONTH_SCHEMA, ("YEAR", "MO"), changes,
                 lambda df: latest_per_key(df, STATION_MONTH_KEYS, ("_batch",)), compact=True,
             )
-            touched = changes.select("YEAR", "MO").distinct()
-            months = read_target(spark, sm_path, STATION_MONTH_SCHEMA).join(touched, ["YEAR", "MO"], "left_semi")
+            months = touched_partitions(spark, sm_path, STATION_MONTH_SCHEMA, ("YEAR", "MO"), changes)
             replace_partitions(spark, dm_path, MONTHLY_WEATHER_SCHEMA, ("YEAR", "MO"),
                                department_months(months, centres), compact=True)
         finally:
@@ -109,7 +110,7 @@ def start_monthly_weather_upsert(feed: DataFrame, centres: DataFrame, root: str,
 def streaming_monthly_weather_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department-month weather maintained from the observation feed; the table after the feed is read."""
     root = new_shared_path(spark, "monthly-weather")
-    feed = file_feed(spark, tables_dir, "observations.parquet")
+    feed = table_feed(spark, tables_dir, "observations")
     _run(start_monthly_weather_upsert(feed, usable_centres(spark, tables_dir), root))
     return read_target(spark, f"{root}/department_months", MONTHLY_WEATHER_SCHEMA).select(*WEATHER_COLUMNS)
 
@@ -147,7 +148,7 @@ def start_observation_dedup(feed: DataFrame, root: str, available_now: bool = Tr
 def streaming_observation_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current version of each station-day maintained from the feed; the table after the feed is read."""
     root = new_shared_path(spark, "observation-dedup")
-    _run(start_observation_dedup(file_feed(spark, tables_dir, "observations.parquet"), root))
+    _run(start_observation_dedup(table_feed(spark, tables_dir, "observations"), root))
     return read_target(spark, f"{root}/current", OBSERVATION_SCHEMA).select(*OBSERVATION_COLUMNS)
 
 
@@ -190,7 +191,7 @@ def streaming_series_revision_upsert(spark: SparkSession, tables_dir: str) -> Da
     """Long series table kept current from the release feed; the table after all releases are read."""
     root = new_shared_path(spark, "series-releases")
     base = values_long(read_values(spark, tables_dir))
-    _run(start_series_revision_upsert(base, file_feed(spark, tables_dir, "series_revisions.parquet"), root))
+    _run(start_series_revision_upsert(base, table_feed(spark, tables_dir, "series_revisions"), root))
     return read_target(spark, f"{root}/series", SERIES_SCHEMA).select(
         "idBank", "period", "value", "source", "revision"
     )
@@ -221,8 +222,7 @@ def start_daily_active_stations(feed: DataFrame, root: str, available_now: bool
                 spark, sd_path, STATION_DAY_SCHEMA, ("_month",), changes,
                 lambda df: latest_per_key(df, ("DATE", "STATION"), ("_batch",)), compact=True,
             )
-            touched = changes.select("_month").distinct()
-            days = read_target(spark, sd_path, STATION_DAY_SCHEMA).join(touched, ["_month"], "left_semi")
+            days = touched_partitions(spark, sd_path, STATION_DAY_SCHEMA, ("_month",), changes)
             daily = days.groupBy("_month", "DATE").agg(
                 F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("stations"),
                 F.count(F.when(F.col("french") == 1, F.lit(1))).alias("french_stations"),
@@ -237,7 +237,7 @@ def start_daily_active_stations(feed: DataFrame, root: str, available_now: bool
 def streaming_daily_active_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reporting stations per day counted continuously from the feed; the table after the feed is read."""
     root = new_shared_path(spark, "daily-active")
-    _run(start_daily_active_stations(file_feed(spark, tables_dir, "observations.parquet"), root))
+    _run(start_daily_active_stations(table_feed(spark, tables_dir, "observations"), root))
     return read_target(spark, f"{root}/daily", DAILY_ACTIVE_SCHEMA).select(
         "DATE", "rows", "stations", "french_stations"
     )

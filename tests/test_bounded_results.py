@@ -79,8 +79,7 @@ def test_heavy_hitters_follow_the_support_rule(spark, sf001):
 
 def test_forecast_continues_each_series(spark, sf001):
     fc = models.nights_forecast(spark, sf001, horizon=3)
-    last = hotels.hotel_nights_long(spark, sf001).filter(F.col("residence").isin("France", "Étranger", "Ensemble")) \
-        .groupBy("departement", "residence").agg(F.max("period").alias("last"))
+    last = hotels.hotel_nights_long(spark, sf001).groupBy("departement", "residence").agg(F.max("period").alias("last"))
     rows = fc.join(last, ["departement", "residence"]).collect()
     assert rows and all(r["nights_forecast"] >= 0 for r in rows)
     per_series: dict = {}

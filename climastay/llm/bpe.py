@@ -13,20 +13,21 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climastay.llm.common import text_or_empty
+from climastay.llm.common import small_batches, text_or_empty
 from climastay.llm.pieces import cut
 from climastay.llm.suffix_automaton import SuffixAutomaton
 
 # How byte-level BPE cuts a text into words; merges never cross these cuts.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Pieces, words and pairs of tokens that a task remembers, each; beyond that it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 NEVER = 1 << 60
 
 
@@ -41,8 +42,20 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def read_vocabulary(path: str) -> tuple[dict[bytes, int], list[tuple[bytes, bytes]], dict[str, int]]:
+    """Ids of the tokens, merges in order of rank and ids of the special tokens of a byte-level BPE file."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    alphabet = byte_alphabet()
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
+    as_bytes = lambda token: bytes(alphabet[c] for c in token)
+    vocabulary = {as_bytes(t): i for t, i in content["model"]["vocab"].items() if t not in special}
+    pairs = (m.split(" ") if isinstance(m, str) else m for m in content["model"]["merges"])
+    return vocabulary, [(as_bytes(a), as_bytes(b)) for a, b in pairs], special
+
+
 class BytePairCodec:
-    """Encodes and decodes with the vocabulary and merges of a byte-level BPE file."""
+    """Encodes with the vocabulary and merges of a byte-level BPE file."""
 
     def __init__(self, vocabulary: dict[bytes, int], merges: list[tuple[bytes, bytes]], special: dict[str, int]):
         import regex
@@ -52,7 +65,6 @@ class BytePairCodec:
         self.rank = {pair: rank for rank, pair in enumerate(merges)}
         self.special = special
         self.specials = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        self.text_of = {i: token for token, i in vocabulary.items()} | {i: s.encode() for s, i in special.items()}
         # The parts that stand at the right and left edge of a token while it is merged, each
         # with the rank of the merge that takes it up; the token itself comes last.
         self.right_edge = {bytes([b]): ((bytes([b]), NEVER),) for b in range(256)}
@@ -69,14 +81,8 @@ class BytePairCodec:
 
     @classmethod
     def from_file(cls, path: str) -> BytePairCodec:
-        with open(path, encoding="utf-8") as file:
-            content = json.load(file)
-        alphabet = byte_alphabet()
-        special = {t["content"]: t["id"] for t in content["added_tokens"]}
-        as_bytes = lambda token: bytes(alphabet[c] for c in token)
-        vocabulary = {as_bytes(t): i for t, i in content["model"]["vocab"].items() if t not in special}
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in content["model"]["merges"])
-        return cls(vocabulary, [(as_bytes(a), as_bytes(b)) for a, b in pairs], special)
+        vocabulary, merges, special = read_vocabulary(path)
+        return cls(vocabulary, merges, special)
 
     def _tokens_by_state(self, tokens: list[bytes]) -> list[tuple[tuple[int, bytes], ...]]:
         """For each state the tokens (with their sizes) that end its longest substring, the longest first."""
@@ -165,19 +171,23 @@ class BytePairCodec:
                 memory.clear()
         return packed
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.text_of.__getitem__, ids)).decode("utf-8", "replace")
-
 
-_codecs: dict[str, BytePairCodec] = {}
+def decode_ids(ids: list[int], texts: dict[int, bytes]) -> str:
+    """The text of ids, given the bytes of each; bytes that are no UTF-8 become replacement characters."""
+    return b"".join(map(texts.__getitem__, ids)).decode("utf-8", "replace")
 
 
+@cache
 def _codec(tokenizer_file: str) -> BytePairCodec:
-    """The codec of this Python worker, kept from task to task."""
-    if tokenizer_file not in _codecs:
-        _codecs[tokenizer_file] = BytePairCodec.from_file(tokenizer_file)
-    return _codecs[tokenizer_file]
+    """The encoder of this Python worker, kept from task to task."""
+    return BytePairCodec.from_file(tokenizer_file)
+
+
+@cache
+def token_texts(tokenizer_file: str) -> dict[int, bytes]:
+    """The bytes that each id stands for."""
+    vocabulary, _, special = read_vocabulary(tokenizer_file)
+    return {i: token for token, i in vocabulary.items()} | {i: text.encode() for text, i in special.items()}
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -190,7 +200,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(tokenizer_file)
-        for batch in batches:
+        for batch in small_batches(batches):
             packed = [codec.encode(text) for text in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
@@ -204,9 +214,9 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, ids, text``: the texts of token ids; a null or empty array gives an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(tokenizer_file)
-        for batch in batches:
-            texts = [codec.decode(ids or []) for ids in batch.column(1).to_pylist()]
+        known = token_texts(tokenizer_file)
+        for batch in small_batches(batches):
+            texts = [decode_ids(ids.as_py() or [], known) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

@@ -27,7 +27,7 @@ from climastay.llm.suffix_automaton import SuffixAutomaton
 # How byte-level BPE cuts a text into words; merges never cross these cuts.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Pieces, words and pairs of tokens that a task remembers, each; beyond that it starts afresh.
-REMEMBERED = 150_000
+REMEMBERED = 250_000
 NEVER = 1 << 60
 
 
@@ -216,7 +216,9 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = token_texts(tokenizer_file)
         for batch in small_batches(batches):
-            texts = [decode_ids(ids.as_py() or [], known) for ids in batch.column(1)]
+            ids = batch.column(1)
+            flat, sizes = ids.flatten().to_numpy(), ids.value_lengths().fill_null(0).to_numpy()
+            texts = [decode_ids(own.tolist(), known) for own in np.split(flat, np.cumsum(sizes)[:-1])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

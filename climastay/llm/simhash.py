@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climastay.llm.common import join_facts, text_or_empty, written
@@ -63,11 +63,14 @@ def near_links(prints: DataFrame, segments: int = 4, distance: int = 2) -> DataF
     if not 0 <= distance <= 2:
         raise ValueError("the index finds fingerprints that differ in 0, 1 or 2 bits")
     width = BITS // segments
-    balls = F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                    lambda bit, s=s: F.col("fingerprint").bitwiseXOR(
-                        F.call_function("shiftleft", F.lit(1).cast("long"), bit + s * width)))
-        for s in range(segments)]))
+
+    def ball(segment: int) -> Column:
+        """The fingerprint with each bit of one segment changed in turn."""
+        bits = F.sequence(F.lit(segment * width), F.lit(segment * width + width - 1))
+        one = F.lit(1).cast("long")
+        return F.transform(bits, lambda bit: F.col("fingerprint").bitwiseXOR(F.call_function("shiftleft", one, bit)))
+
+    balls = F.flatten(F.array(*map(ball, range(segments))))
     filed = prints.select("id", "fingerprint", F.explode(F.concat(F.array("fingerprint"), balls)).alias("value"))
     first = F.min(F.struct("id", "fingerprint")).over(Window.partitionBy("value"))
     return (

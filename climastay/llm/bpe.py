@@ -10,6 +10,7 @@ back from the end of the word gives its ids.
 
 from __future__ import annotations
 
+import gc
 import json
 from array import array
 from collections.abc import Iterator
@@ -26,8 +27,8 @@ from climastay.llm.suffix_automaton import SuffixAutomaton
 
 # How byte-level BPE cuts a text into words; merges never cross these cuts.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Pieces, words and pairs of tokens that a task remembers, each; beyond that it starts afresh.
-REMEMBERED = 250_000
+# Pieces of text and pairs of tokens that a task remembers, each; beyond that it starts afresh.
+REMEMBERED = 400_000
 NEVER = 1 << 60
 
 
@@ -76,7 +77,7 @@ class BytePairCodec:
         self.automaton = SuffixAutomaton(tokens)
         self.ending = self._tokens_by_state(tokens)
         self.compatible: dict[tuple[bytes, bytes], bool] = {}
-        self.known_words: dict[str, list[int]] = {}
+        # Packed ids of pieces and of the words in them; a piece that is a single word stands here once.
         self.known: dict[str, bytes] = {}
 
     @classmethod
@@ -119,14 +120,17 @@ class BytePairCodec:
 
     def encode_word(self, word: bytes) -> list[int]:
         """The ids of one word, which no merge crosses."""
-        step, link, ending, compatible = self.automaton.step, self.automaton.link, self.ending, self.compatible
+        step, link, lengths = self.automaton.step, self.automaton.link, self.automaton.length
+        ending, compatible = self.ending, self.compatible
         last: list[bytes] = [b""]
         state = length = 0
         for end, byte in enumerate(word, 1):
-            while byte not in step[state]:
+            moves = step[state]
+            while byte not in moves:
                 state = link[state]
-                length = self.automaton.length[state]
-            state = step[state][byte]
+                length = lengths[state]
+                moves = step[state]
+            state = moves[byte]
             length += 1
             for size, token in ending[state]:
                 if size > length:
@@ -146,18 +150,20 @@ class BytePairCodec:
             end -= len(last[end])
         return out[::-1]
 
+    def _plain(self, text: str) -> bytes:
+        """The packed ids of a piece without special tokens."""
+        words, known = self.words(text), self.known
+        for word in words:
+            if word not in known:
+                known[word] = array("i", self.encode_word(word.encode())).tobytes()
+        return known[text] if len(words) == 1 else b"".join(map(known.__getitem__, words))
+
     def _piece(self, piece: str) -> bytes:
         """The ids of one piece of text as packed 32-bit integers."""
-        out: list[int] = []
-        for part in self.specials.split(piece) if self.specials else [piece]:
-            if part in self.special:
-                out.append(self.special[part])
-            else:
-                for word in self.words(part):
-                    if word not in self.known_words:
-                        self.known_words[word] = self.encode_word(word.encode())
-                    out += self.known_words[word]
-        return array("i", out).tobytes()
+        if self.specials is None or not self.specials.search(piece):
+            return self._plain(piece)
+        return b"".join(array("i", [self.special[part]]).tobytes() if part in self.special else self._plain(part)
+                        for part in self.specials.split(piece))
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as packed 32-bit integers."""
@@ -166,7 +172,7 @@ class BytePairCodec:
         for piece in set(pieces).difference(known):
             known[piece] = self._piece(piece)
         packed = b"".join(map(known.__getitem__, pieces))
-        for memory in (known, self.known_words, self.compatible):
+        for memory in (known, self.compatible):
             if len(memory) > REMEMBERED:
                 memory.clear()
         return packed
@@ -180,7 +186,10 @@ def decode_ids(ids: list[int], texts: dict[int, bytes]) -> str:
 @cache
 def _codec(tokenizer_file: str) -> BytePairCodec:
     """The encoder of this Python worker, kept from task to task."""
-    return BytePairCodec.from_file(tokenizer_file)
+    codec = BytePairCodec.from_file(tokenizer_file)
+    # The automaton lives as long as the worker; the garbage collector need not visit it again and again.
+    gc.freeze()
+    return codec
 
 
 @cache

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Month columns of the wide series table: m<year>_<month>, e.g. m2010_01.
-MONTH_COLUMN = re.compile(r"^m(\d{4})_(\d{2})$")
+# Month columns of wide tables: m2010_01 in the series table, 2010-01 in exports and in the hotel table.
+MONTH_COLUMN = re.compile(r"(?:m(?=\d{4}_)|(?=\d{4}-))(\d{4})[_-](\d{2})\Z")
 
 
 def month_columns(df: DataFrame) -> list[str]:
@@ -18,7 +18,7 @@ def month_columns(df: DataFrame) -> list[str]:
 
 
 def period_of_column(name: str) -> str:
-    """``m2010_01`` -> ``2010-01``."""
+    """``m2010_01`` or ``2010-01`` -> ``2010-01``."""
     m = MONTH_COLUMN.match(name)
     if not m:
         raise ValueError(f"not a month column: {name}")
@@ -38,7 +38,7 @@ def unpivot_months(df: DataFrame, ids: Sequence[str], cell: str = "cell",
     """
     cols = month_columns(df)
     longer = df.unpivot(list(ids), cols, "_column", cell)
-    key = F.concat(F.substring("_column", 2, 4), F.lit("-"), F.substring("_column", 7, 2))
+    key = F.concat(F.substring("_column", -7, 4), F.lit("-"), F.substring("_column", -2, 2))
     return longer.withColumn(period, key).select(*ids, period, cell)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from climastay.functions.text import PLAIN_NUMBER_PATTERN, ZONE_LABEL_PATTERN, plain_number, zone_code, zone_name
 from climastay.operators.dedup import latest_per_key
-from climastay.operators.wide import month_periods, pivot_periods, unpivot_months
+from climastay.operators.wide import month_columns, month_periods, pivot_periods, unpivot_months
 from climastay.schema import DEFAULT_YEARS, MONTHLY_PERIODICITY, NIGHTS_INDICATOR
 from climastay.sources.tables import read_table
 
@@ -143,8 +143,9 @@ def series_cell_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("cells"),
         *[F.count(F.when(F.col("_kind") == k, F.lit(1))).alias(k) for k in ("numeric", "missing", "coded", "other")],
     )
-    rows = values.groupBy("idBank").agg(F.count(F.lit(1)).alias("rows"))
-    return rows.join(counted, "idBank").select("idBank", "rows", "cells", "numeric", "missing", "coded", "other")
+    # Each row gives one cell per month column, so the rows need no second scan.
+    rows = (F.col("cells") / len(month_columns(values))).cast("long").alias("rows")
+    return counted.select("idBank", rows, "cells", "numeric", "missing", "coded", "other")
 
 
 def hotel_nights_annual_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

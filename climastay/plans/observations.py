@@ -11,7 +11,7 @@ from climastay.operators.dedup import latest_per_key
 from climastay.schema import MISSING_CODES, OBSERVATION_COLUMNS
 from climastay.sources.tables import read_table
 
-STATION_ID_PATTERN = r"^\d{11}$"
+STATION_ID_PATTERN = r"^\d{11}\z"
 
 # Validation checks in the order they are reported; the first failing one is the reason.
 REJECT_REASONS = ("bad_date", "bad_station", "no_position", "bad_position")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from climastay.functions.dates import iso_date
 from climastay.functions.text import is_plain_number, zone_name
+from climastay.operators.wide import period_of_column, unpivot_months
 from climastay.plans import enrichment, hotels, models
+from climastay.plans.observations import STATION_ID_PATTERN
 from climastay.streaming.feeds import init_target, read_target, table_feed, touched_partitions
 
 
@@ -47,8 +49,25 @@ def test_hotel_groups_without_numbers_keep_their_row(spark, monkeypatch):
 def test_a_final_line_break_is_part_of_the_text(spark):
     row = spark.range(1).select(
         iso_date(F.lit("2015-03-05\n")).alias("date"), is_plain_number(F.lit("12\n")).alias("number"),
-        zone_name(F.lit("01 - A\nB")).alias("zone")).first()
-    assert (row["date"], row["number"], row["zone"]) == (None, False, "A\nB")
+        zone_name(F.lit("01 - A\nB")).alias("zone"),
+        F.lit("12345678901\n").rlike(STATION_ID_PATTERN).alias("station")).first()
+    assert (row["date"], row["number"], row["zone"], row["station"]) == (None, False, "A\nB", False)
+
+
+def test_month_columns_of_both_spellings_are_read(spark):
+    wide = spark.createDataFrame([("1", "5", "6", "x")], ["idBank", "m2010_01", "2010-02", "m2010-03"])
+    cells = {r["period"]: r["cell"] for r in unpivot_months(wide, ["idBank"]).collect()}
+    assert cells == {"2010-01": "5", "2010-02": "6"}
+    assert period_of_column("2010-02") == "2010-02"
+
+
+def test_cell_coverage_counts_rows_in_one_scan(spark, monkeypatch):
+    values = spark.createDataFrame(
+        [("1", "5", "nd"), ("1", None, "7,5"), ("2", "", "3"), (None, "1", "2")],
+        "idBank string, m2010_01 string, m2010_02 string")
+    monkeypatch.setattr(hotels, "read_values", lambda *_: values)
+    found = {r["idBank"]: tuple(r)[1:] for r in hotels.series_cell_coverage(spark, "").where("idBank is not null").collect()}
+    assert found == {"1": (2, 4, 1, 1, 1, 1), "2": (1, 2, 1, 1, 0, 0)}
 
 
 def test_short_series_are_forecast_like_long_ones(spark):

@@ -130,7 +130,7 @@ def zone_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def series_cell_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series: rows and month cells that are numbers, missing, coded or malformed."""
-    values = read_values(spark, tables_dir)
+    values = read_values(spark, tables_dir).where(F.col("idBank").isNotNull())
     cells = unpivot_months(values, ["idBank"], cell="_cell")
     c = F.col("_cell")
     numeric = c.rlike(PLAIN_NUMBER_PATTERN)

@@ -66,7 +66,7 @@ def test_cell_coverage_counts_rows_in_one_scan(spark, monkeypatch):
         [("1", "5", "nd"), ("1", None, "7,5"), ("2", "", "3"), (None, "1", "2")],
         "idBank string, m2010_01 string, m2010_02 string")
     monkeypatch.setattr(hotels, "read_values", lambda *_: values)
-    found = {r["idBank"]: tuple(r)[1:] for r in hotels.series_cell_coverage(spark, "").where("idBank is not null").collect()}
+    found = {r["idBank"]: tuple(r)[1:] for r in hotels.series_cell_coverage(spark, "").collect()}
     assert found == {"1": (2, 4, 1, 1, 1, 1), "2": (1, 2, 1, 1, 0, 0)}
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 # Elements that start a new block of text.
@@ -11,10 +12,11 @@ BLOCK_TAGS = frozenset(
     "address article aside blockquote body button caption dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu nav ol option p pre section select "
     "summary table tbody td tfoot th thead title tr ul".split())
-# Elements whose content is no text of the page.
-_HIDDEN = "script|style|noscript|template|svg|iframe|object|textarea"
+# Elements whose content is no text of the page.  The raw ones hold no tags and run to the end of the page if unclosed.
+_RAW = "script|style|textarea|iframe"
+_HIDDEN = re.compile(r"<(/?)(noscript|template|svg|object)(?=[\s/>])[^>]*>", re.IGNORECASE)
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b(?:[^>]*/>|.*?(?:</\1\s*>|\Z))|<(/?)([a-zA-Z][a-zA-Z0-9]*)([^>]*)>|<[!?/][^>]*>|[^<]+|<",
+    rf"<!--.*?(?:-->|\Z)|<({_RAW})(?=[\s/>])(?:[^>]*/>|.*?(?:</\1\s*>|\Z))|<(/?)([a-zA-Z][a-zA-Z0-9]*)([^>]*)>|<[!?/][^>]*>|[^<]+|<",
     re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
@@ -32,6 +34,36 @@ def _names(tag: str, attributes: str) -> tuple[str, ...]:
     return (tag, *_WORD.findall(given.lower()))
 
 
+def _hidden_parts(page: str) -> dict[int, int]:
+    """Start and end of every hidden element that is closed; the content of unclosed ones is read as text."""
+    parts: dict[int, int] = {}
+    opened: dict[str, list[int]] = {}
+    for tag in _HIDDEN.finditer(page):
+        own = opened.setdefault(tag[2].lower(), [])
+        if not tag[1]:
+            if not tag[0].endswith("/>"):
+                own.append(tag.start())
+        elif own:
+            start = own.pop()
+            parts[start] = tag.end()
+            # An end tag closes the elements left open within.
+            for others in opened.values():
+                while others and others[-1] > start:
+                    others.pop()
+    return parts
+
+
+def _tokens(page: str) -> Iterator[re.Match[str]]:
+    """Tags and texts of a page in order, without hidden elements."""
+    hidden, at = _hidden_parts(page), 0
+    while at < len(page):
+        for token in _TOKEN.finditer(page, at):
+            at = hidden.get(token.start(), token.end())
+            if at != token.end():
+                break
+            yield token
+
+
 def read_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, with character references decoded and white space made single.
 
@@ -54,7 +86,7 @@ def read_blocks(page: str) -> list[Block]:
             parts.clear()
         link_size = 0
 
-    for token in _TOKEN.finditer(page):
+    for token in _tokens(page):
         tag = token[3]
         if tag is None:
             text = token[0]
@@ -63,7 +95,7 @@ def read_blocks(page: str) -> list[Block]:
                 link_size += len(text) if in_link else 0
             continue
         tag, closes = tag.lower(), token[2]
-        if tag == "a":
+        if tag == "a" and token[4][:1] != "-":
             in_link = not closes
         elif tag == "br":
             parts.append(" ")

@@ -241,6 +241,20 @@ def test_blocks_of_broken_markup():
         ("Buy", ("div", "ad")), ("A&B c d e", ("p",)), ("f", ("p",)), ("h", ("p", "ul"))]
 
 
+@pytest.mark.parametrize(("before", "after"), [
+    ("<svg-icon></svg-icon>", ""), ("<template-card>", "</template-card>"), ("<object-list/>", ""), ("<style-guide>", ""),
+    ("<a-icon/>", ""), ("<svg><path>", ""), ("<noscript>", "<noscript>x</noscript>"), ("<svg>", "<svg>x</svg>"),
+    ("<object><svg></object>", "<p></svg>"), ("<svg><style></svg>", ""), ("<noscript><!-- x</noscript>", ""),
+    ("<svg>x<svg>x</svg>x</svg>", ""), ("<OBJECT data=x>x</Object >", ""), ("<svg/>", "<svg>x</svg>"),
+    ("<script>'<svg>'</script>", "<script>'</svg>'</script>"), ("", "<script>x<p>x"), ("", "<textarea>x<p>x")])
+def test_text_beside_hidden_elements_stays(before, after):
+    assert [(b.text, b.linked) for b in read_blocks(f"<nav>{before}</nav><p>The article</p>{after}")] == [("The article", 0)]
+
+
+def test_many_unclosed_elements_are_read_in_one_go():
+    assert [b.text for b in read_blocks("<svg><object>" * 100_000 + "<p>The article")] == ["The article"]
+
+
 def test_main_text_of_unseen_pages(spark):
     draw = random.Random(6)
     words = [f"word{i}" for i in range(300)]

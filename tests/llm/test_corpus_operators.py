@@ -179,6 +179,38 @@ def test_licence_phrases_and_changed_notices():
     assert scanner.spans(licenses.words_of(b"the software is under the table of the license office")) == []
 
 
+@pytest.mark.parametrize(("notice", "labels"), [
+    ("Licensed under the GNU General Public License, version 2", {"gpl-2"}),
+    ("Licensed under the GNU General Public License v3.0", {"gpl-3"}),
+    ("Licensed under the GNU General Public License (GPL), version 3", {"gpl-3"}),
+    ("Licensed under the GNU General Public License. Copyright 2020", {"gpl"}),
+    ("Licensed under the GNU Lesser General Public License, version 2.1", {"lgpl-2.1"}),
+    ("Licensed under the GNU Lesser General Public License v2.1", {"lgpl-2.1"}),
+    ("Licensed under the GNU GPL License version 3", {"gpl-3"}),
+    ("Licensed under the GNU Affero General Public License version 3", {"agpl-3"}),
+    *((f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name}General "
+       "Public License as published by the Free Software Foundation, either version 3 of the License", {label})
+      for name, label in (("", "gpl"), ("Affero ", "agpl"), ("Lesser ", "lgpl"), ("Library ", "lgpl"))),
+    ("Licensed under the Apache License, Version 1.1", {"apache-1.1"}),
+    ("Licensed under the Apache License, Version 2.0", {"apache-2"}),
+    ("Licensed under the Apache License, Version 1.1. Some parts are under the Apache License, Version 2.0",
+     {"apache-1.1", "apache-2"}),
+    ("Licensed under the Eclipse Public License, Version 2.0", set()),
+    ("You may not use this file except in compliance with the License. You may obtain a copy of the License at "
+     "http://www.apache.org/licenses/LICENSE-2.0", {"apache-2"}),
+    ("The contents of this file are subject to the Mozilla Public License Version 1.1 (the License); you may not use this "
+     "file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/",
+     {"mpl-1.1"}),
+    ("Licensed under the GNU General Public License or the Apache License, Version 2.0", {"gpl", "apache-2"}),
+    *((f"Licensed under a Creative Commons Attribution{name} 4.0 International License", {label}) for name, label in (
+        ("", "cc-by"), ("-NonCommercial", "cc-by-nc"), ("-ShareAlike", "cc-by-sa"), ("-NoDerivatives", "cc-by-nd"),
+        ("-NonCommercial-ShareAlike", "cc-by-nc-sa"), ("-Non-Commercial-NoDerivs", "cc-by-nc-nd"))),
+    ("Licensed under CC BY-SA 4.0", {"cc-by-sa"}), ("Licensed under CC BY-NC 4.0", {"cc-by-nc"})])
+def test_sibling_licences_are_told_apart(notice, labels):
+    scanner = licenses.LicenseScanner()
+    assert {s.label for s in scanner.spans(licenses.words_of(notice.encode()))} == labels
+
+
 def test_licence_scan_of_null_and_no_rows(spark, docs, no_docs):
     null = licenses.scan_licenses(docs.where("text is null")).first()
     assert (null["n_words"], null["places"], null["spans"]) == (0, [], [])

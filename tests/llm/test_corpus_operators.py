@@ -11,6 +11,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -239,6 +240,31 @@ def test_vector_search_finds_nine_of_ten_and_orders_ties(spark):
     assert neighbours.nearest_vectors(spark, table.where("vec_id >= 2000")).count() == 0
 
 
+@pytest.mark.parametrize("lengths", ["one long", "spread", "tiny and huge"])
+def test_vector_search_with_very_uneven_lengths(spark, lengths):
+    rng, count = np.random.default_rng(8), neighbours.VECTOR_BLOCK
+    centres = rng.standard_normal((200, 32))
+    vectors = centres[rng.integers(200, size=count)] + 0.5 * rng.standard_normal((count, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    if lengths == "one long":
+        vectors[7] *= 100
+    elif lengths == "spread":
+        vectors *= np.exp(1.5 * rng.standard_normal((count, 1)))
+    else:
+        vectors *= np.where(np.arange(count) % 2, 1e-170, 1e100)[:, None]
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(count), "embedding": list(vectors)}))
+    got = defaultdict(set)
+    for r in neighbours.nearest_vectors(spark, table, every=200).collect():
+        got[r["query_id"]].add(r["vec_id"])
+    assert set(got) == set(range(0, count, 200))
+    hits = 0
+    for query, found in got.items():
+        scores = vectors @ (vectors[query] / np.abs(vectors[query]).max())
+        scores[query] = -np.inf
+        hits += len(found & set(np.argsort(-scores)[:20].tolist()))
+    assert hits >= 0.9 * 20 * len(got)
+
+
 def test_severity_on_held_out_texts(spark):
     draw = random.Random(5)
     plain = [f"word{i}" for i in range(400)]

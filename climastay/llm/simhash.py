@@ -72,10 +72,13 @@ def near_links(prints: DataFrame, segments: int = 4, distance: int = 2) -> DataF
 
     balls = F.flatten(F.array(*map(ball, range(segments))))
     filed = prints.select("id", "fingerprint", F.explode(F.concat(F.array("fingerprint"), balls)).alias("value"))
-    first = F.min(F.struct("id", "fingerprint")).over(Window.partitionBy("value"))
+    # Members of a ball may be 2 bits apart, so for less than that they are linked to the fingerprint in its centre.
+    linked_to = F.struct("id", "fingerprint") if distance == 2 else F.when(
+        F.col("fingerprint") == F.col("value"), F.struct("id", "fingerprint"))
+    first = F.min(linked_to).over(Window.partitionBy("value"))
     return (
         filed.withColumn("first", first)
-        .where((F.col("id") > F.col("first.id"))
+        .where((F.col("id") != F.col("first.id"))
                & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("first.fingerprint"))) <= distance))
         .select(F.col("id").alias("a"), F.col("first.id").alias("b")))
 

@@ -171,6 +171,21 @@ def test_links_join_all_fingerprints_within_two_bits(spark):
     assert dict(connected_components(spark, links).collect()) == {1: 0, 2: 0, 3: 0}
 
 
+@pytest.mark.parametrize("distance", [0, 1, 2])
+def test_links_of_each_distance_against_all_pairs(spark, distance):
+    # The third and the fourth are 1 bit apart, and each has a smaller neighbour on its far side.
+    prints = [0b0001, 0b0110, 0b0000, 0b0010, 0b11110000, 0b1100110000, 1 << 20, 7 << 20]
+    groups = {i: i for i in range(len(prints))}
+    for _ in prints:
+        for a, x in enumerate(prints):
+            for b, y in enumerate(prints):
+                if (x ^ y).bit_count() <= distance:
+                    groups[a] = groups[b] = min(groups[a], groups[b])
+    links = simhash.near_links(spark.createDataFrame([*enumerate(prints)], "id long, fingerprint long"), distance=distance)
+    found = dict(connected_components(spark, links).collect())
+    assert {i: found.get(i, i) for i in groups} == groups
+
+
 def test_licence_phrases_and_changed_notices():
     scanner = licenses.LicenseScanner()
     words = licenses.words_of(b"CC BY-NC cc by nc; under the MIT license. No licence here.")

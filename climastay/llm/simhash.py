@@ -83,6 +83,20 @@ def near_links(prints: DataFrame, segments: int = 4, distance: int = 2) -> DataF
         .select(F.col("id").alias("a"), F.col("first.id").alias("b")))
 
 
+def _grouped(spark: SparkSession, docs: DataFrame, shingle_words: int, distance: int) -> DataFrame:
+    """``doc_id, fingerprint, first`` per row: the smallest ``id`` of its group, with the fingerprint that it has there."""
+    prints = written(spark, fingerprints(docs, shingle_words), "fingerprints")
+    distinct = written(spark, prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
+    # Fingerprints are the nodes, as one id may stand on several texts.
+    nodes = distinct.where("id is not null").select(F.col("fingerprint").alias("id"), "fingerprint")
+    components = connected_components(spark, near_links(nodes, distance=distance))
+    classes = written(spark, distinct.join(components, distinct["fingerprint"] == components["node"], "left").select(
+        "fingerprint", "id", F.coalesce("component", "fingerprint").alias("class")), "classes")
+    firsts = classes.where("id is not null").groupBy("class").agg(F.min(F.struct("id", "fingerprint")).alias("first"))
+    named = join_facts(classes.select("fingerprint", "class"), firsts, "class", "left").select("fingerprint", "first")
+    return join_facts(prints, named, "fingerprint").select("doc_id", "fingerprint", "first")
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
     """``doc_id, fingerprint, component_id``: each document with the smallest ``doc_id`` linked to it.
 
@@ -91,20 +105,28 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 3
     Each input row gives one output row; rows without ``doc_id`` get the component of their
     fingerprint, null if no row of it has an id.
     """
-    prints = written(spark, fingerprints(docs, shingle_words), "fingerprints")
-    distinct = written(spark, prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
-    components = connected_components(spark, near_links(distinct.where("id is not null"), distance=distance))
-    classes = distinct.join(components, distinct["id"] == components["node"], "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return join_facts(prints, classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(spark, docs, shingle_words, distance).select(
+        "doc_id", "fingerprint", F.col("first.id").alias("component_id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``.
 
-    All columns stay as they were.  Rows without ``doc_id`` belong to no group and stay.
+    All columns stay as they were.  Rows without ``doc_id`` belong to no group and stay.  If a
+    ``doc_id`` stands on several texts, each of them is judged by itself.
     """
-    found = near_duplicates(spark, docs, shingle_words, distance)
-    dropped = written(spark, found.where("doc_id <> component_id").select(F.col("doc_id").alias("gone")), "near-copies")
+    gone = (F.col("doc_id") != F.col("first.id")) | (F.col("fingerprint") != F.col("first.fingerprint"))
+    found = _grouped(spark, docs, shingle_words, distance).where("doc_id is not null").withColumn("gone", gone)
+    dropped = written(spark, found.groupBy(F.col("doc_id").alias("id")).agg(
+        F.every("gone").alias("all_gone"), F.collect_set(F.when(F.col("gone"), F.col("fingerprint"))).alias("prints"),
+    ).where(F.size("prints") > 0), "near-copies")
+
+    @F.pandas_udf("long")
+    def print_of(texts):
+        return texts.map(lambda text: 0 if text is None else fingerprint(text, shingle_words))
+
     rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(dropped, F.col("row.doc_id") == F.col("gone"), "left_anti").select("row.*")
+    marked = rows.join(dropped, F.col("row.doc_id") == F.col("id"), "left").where("all_gone is null or not all_gone")
+    # Only texts that share their id with a dropped one need their fingerprint again.
+    again = print_of(F.when(F.col("id").isNotNull(), text_or_empty(F.col("row.text")).cast("binary")))
+    return marked.where(F.col("id").isNull() | ~F.array_contains("prints", again)).select("row.*")

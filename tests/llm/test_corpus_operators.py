@@ -163,6 +163,16 @@ def test_near_duplicates_against_all_pairs(spark, docs, no_docs):
     assert simhash.near_duplicates(spark, no_docs).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_by_themselves(spark):
+    one, two, three = "one text with a few words", "quite another text about rivers", "some third text on old towns"
+    rows = [(1, one), (5, one), (5, two), (7, two), (8, three), (None, one)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = {(r["doc_id"], r["component_id"]) for r in simhash.near_duplicates(spark, table).collect()}
+    assert groups == {(1, 1), (5, 1), (5, 5), (7, 5), (8, 8), (None, 1)}
+    kept = Counter(map(tuple, simhash.drop_near_duplicates(spark, table).collect()))
+    assert kept == Counter([(1, one), (5, two), (8, three), (None, one)])
+
+
 def test_links_join_all_fingerprints_within_two_bits(spark):
     base = 0x0123456789ABCDEF
     near = [(0, base), (1, base ^ 1), (2, base ^ (1 << 40)), (3, base ^ (1 << 40) ^ (3 << 60)), (4, base ^ 0b111000)]

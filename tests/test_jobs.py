@@ -78,10 +78,10 @@ def test_command_line_dedup_writes_one_row_per_station_day(spark, sf0001):
 
 
 def test_settings_scale_shuffles_with_input_and_cores():
-    from climastay.settings import MAX_SHUFFLE_PARTITIONS, recommended_settings
+    from climastay.settings import recommended_settings
 
     small = recommended_settings(10 * 1024 ** 2, 8)
     large = recommended_settings(100 * 1024 ** 4, 4000)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
-    assert int(large["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"

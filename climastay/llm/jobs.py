@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climastay.llm import bpe, exact_dedup, html_text, licenses, mixing, neighbours, sharding, simhash, token_counts, toxicity
+from climastay.llm import (
+    alignment, bpe, exact_dedup, html_text, licenses, mixing, neighbours, phrases, sharding, simhash, token_counts,
+    toxicity,
+)
 from climastay.sources.tables import read_table
 
 
@@ -87,3 +90,14 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     return html_text.extract_text(spark, pages, html_text.train(pages)).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a piece model correspond in each document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return alignment.score_links(spark, read_table(spark, folder, "documents"), byte_bpe_file(), pieces)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words of each language."""
+    return phrases.collocations(spark, read_table(spark, folder, "documents"))

@@ -30,7 +30,7 @@ CUT = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 # Characters of a text that are cut into stretches at a time.
 SLICE_CHARS = 1 << 20
 # Stretches that a task remembers; longer ones than REMEMBERED_CHARS are encoded each time.
-REMEMBERED, REMEMBERED_CHARS = 150_000, 40
+REMEMBERED, REMEMBERED_CHARS = 400_000, 40
 
 
 class Vocabularies:
@@ -71,6 +71,7 @@ class Aligner(Vocabularies):
 
     def __init__(self, bpe_file: str, piece_file: str):
         super().__init__(bpe_file, piece_file)
+        self.spelled = list(map(str, range(max(len(self.a), len(self.b)))))
         self.known: dict[str, tuple | None] = {}
 
     def stretches(self, text: str) -> Iterator[list[str]]:
@@ -85,31 +86,43 @@ class Aligner(Vocabularies):
             yield CUT.split(text[begin:end])
             begin = end
 
-    def _aligned(self, stretch: str, a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> tuple | None:
-        """Token counts, groups as text, and linked pairs, of one stretch; None if tokens do not spell it."""
+    def _groups(self, stretch: str, a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> tuple | None:
+        """Groups as text and linked pairs of one stretch; None if the tokens do not spell it."""
         whole = stretch.encode()
-        if b"".join(map(self.a.__getitem__, a)) != whole or b"".join(map(self.b.__getitem__, b)) != whole:
+        if b"".join([self.a[i] for i in a]) != whole or b"".join([self.b[j] for j in b]) != whole:
             return None
         if len(whole) != len(stretch):
-            a_ends = list(accumulate(len(self.a[i]) for i in a))
-            b_ends = list(accumulate(len(self.b[j]) for j in b))
-        at_a, at_b = {end: i for i, end in enumerate(a_ends, 1)}, {end: j for j, end in enumerate(b_ends, 1)}
-        groups, links, i, j = [], [], 0, 0
-        for end in a_ends:
-            if end in at_b:
-                p, q = at_a[end], at_b[end]
-                groups.append(",".join(map(str, a[i:p])) + "|" + ",".join(map(str, b[j:q])))
-                links.append(a[p - 1] * len(self.b) + b[q - 1])
-                i, j = p, q
-        return len(a), len(b), len(groups), ";".join(groups), np.searchsorted(self.pairs, links).astype("<i4").tobytes()
-
-    def _encode(self, stretches: list[str]) -> Iterator[tuple[str, tuple | None]]:
-        """Each stretch starts with a blank, which the piece model adds by itself."""
+            a_ends = list(accumulate([len(self.a[i]) for i in a]))
+            b_ends = list(accumulate([len(self.b[j]) for j in b]))
+        groups, links, i, j, q = [], [], 0, 0, 0
+        for p, end in enumerate(a_ends):
+            while b_ends[q] < end:
+                q += 1
+            if b_ends[q] == end:
+                groups.append(",".join(map(self.spelled.__getitem__, a[i:p + 1])) + "|"
+                              + ",".join(map(self.spelled.__getitem__, b[j:q + 1])))
+                links.append(a[p] * len(self.b) + b[q])
+                i, j = p + 1, q + 1
+        return ";".join(groups), links
+
+    def _encode(self, stretches: list[str]) -> dict[str, tuple | None]:
+        """Token counts, number of groups, groups as text, and links of each stretch; None if tokens do not spell it.
+
+        Each stretch starts with a blank, which the piece model adds by itself.
+        """
         ours = self.bpe.encode_batch(stretches, add_special_tokens=False)
         theirs = self.pieces.encode([s[1:] for s in stretches], return_type="offset_mapping", num_threads=1)
+        found, links = [], []
         for stretch, a, b in zip(stretches, ours, theirs, strict=True):
-            yield stretch, self._aligned(stretch, a.ids, [end for _, end in a.offsets],
-                                         b["ids"], [end + 1 for _, end in b["offsets"]])
+            ids, pieces = a.ids, b["ids"]
+            groups = self._groups(stretch, ids, [end for _, end in a.offsets], pieces, [end + 1 for _, end in b["offsets"]])
+            if groups:
+                found.append((len(ids), len(pieces), len(groups[1]), groups[0], len(links)))
+                links += groups[1]
+            else:
+                found.append(None)
+        places = np.searchsorted(self.pairs, links).astype("<i4").tobytes()
+        return {s: f and (*f[:4], places[4 * f[4]:4 * (f[4] + f[2])]) for s, f in zip(stretches, found)}
 
     def __call__(self, text: str) -> tuple[int, int, int, str, bytes]:
         """Tokens of each tokenizer, number of groups, groups, and links as places in ``pairs``."""
@@ -119,7 +132,7 @@ class Aligner(Vocabularies):
             new = {s for s in stretches if s not in self.known}
             if len(self.known) + len(new) > REMEMBERED:
                 self.known, new = {}, set(stretches)
-            found = dict(self._encode(list(new)))
+            found = self._encode(list(new))
             if None in found.values():
                 return nothing
             self.known |= {s: v for s, v in found.items() if len(s) <= REMEMBERED_CHARS}
@@ -134,10 +147,9 @@ _aligners: dict[tuple[str, str], Aligner] = {}
 
 
 def _aligner(*files: str) -> Aligner:
-    """The aligner of this Python worker; it starts each task without remembered stretches."""
+    """The aligner of this Python worker, kept from task to task."""
     if files not in _aligners:
         _aligners[files] = Aligner(*files)
-    _aligners[files].known = {}
     return _aligners[files]
 
 

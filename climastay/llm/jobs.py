@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climastay.llm import (
-    alignment, bpe, exact_dedup, html_text, licenses, mixing, neighbours, phrases, sharding, simhash, token_counts,
-    toxicity,
+    alignment, bpe, exact_dedup, html_text, licenses, mixing, neighbours, phrases, repeats, sharding, simhash,
+    token_counts, toxicity,
 )
 from climastay.sources.tables import read_table
 
@@ -98,6 +98,12 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     return alignment.score_links(spark, read_table(spark, folder, "documents"), byte_bpe_file(), pieces)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of 100 bytes and more that stand earlier in the corpus."""
+    found = repeats.remove_repeats(spark, read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 strongest phrases of two to four words of each language."""
     return phrases.collocations(spark, read_table(spark, folder, "documents"))

@@ -23,7 +23,9 @@ from climastay.llm.shared_keys import SUMMARY_SCHEMA, among, frequent_keys, join
 
 LONGEST = 4
 # Bytes of text that are counted together before their counts are sent out.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
+# Bytes that are split into words at a time.
+SLICE_BYTES = 1 << 20
 ENDS = b".,;:!?\n\x0b\x0c\r"
 # Lower-cases A-Z and writes every end of a piece as a full stop and a tab as a blank.
 PLAIN = bytes(ord(".") if b in ENDS else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -60,14 +62,27 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _packed(lang, bytes(body))
 
 
+def _slices(text: bytes) -> Iterator[bytes]:
+    begin = 0
+    while begin < len(text):
+        end = text.find(b".", begin + SLICE_BYTES) + 1 or len(text)
+        yield text[begin:end]
+        begin = end
+
+
 class Grams:
     """Words of a chunk as numbers, and hashes of the phrases that start at each word."""
 
     def __init__(self, lang: str, body: bytes):
-        words = zstandard.decompress(body).replace(b".", b" . ").split()
-        number = {word: i for i, word in enumerate(dict.fromkeys(words))}
+        number: dict[bytes, int] = {}
+        ids = []
+        for piece in _slices(zstandard.decompress(body)):
+            words = piece.replace(b".", b" . ").split()
+            for word in dict.fromkeys(words):
+                number.setdefault(word, len(number))
+            ids.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
         self.vocabulary = list(number)
-        self.ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+        self.ids = np.concatenate(ids)
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.vocabulary), np.uint64, len(self.vocabulary))
         self.inside = self.ids != number.get(b".", -1)
         self.words = hashes[self.ids]

@@ -11,7 +11,7 @@ EARTH_RADIUS_M = 6356752.0
 # One axis written as degrees, minutes, seconds and a hemisphere letter, e.g. 47° 30′ 36″ N.
 _AXIS = r"(\d+)\s*°\s*(\d+)\s*′\s*(\d+(?:\.\d+)?)\s*″\s*([A-Z])"
 # A full centre: latitude, then ',' or ';', then longitude.
-DMS_PAIR_PATTERN = r"^" + _AXIS + r"\s*[,;]\s*" + _AXIS + r"$"
+DMS_PAIR_PATTERN = r"^" + _AXIS + r"\s*[,;]\s*" + _AXIS + r"\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -24,31 +24,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climastay.plans.enrichment import enrich_exact, weather_nights_for_month
+from climastay.plans.enrichment import enrich_from_wide, weather_nights_for_month
 from climastay.plans.gazetteer import centroid_gazetteer_normalize
-from climastay.plans.hotels import hotel_nights_by_residence, hotel_nights_long
+from climastay.plans.hotels import hotel_nights_by_residence
 from climastay.plans.observations import dedup_latest, read_observations, rejects, validate, with_year_month
 from climastay.plans.weather import monthly_weather
 from climastay.settings import recommended_settings
-from climastay.sources.sinks import overwrite_partitions, write_single_csv, write_table
+from climastay.sources.sinks import overwrite_partitions, refuse_existing, write_once, write_single_csv, write_table
 
 
 def write_weather_with_nights(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write centres, weather, hotels and the enriched result (one CSV file); return the result.
 
-    The weather and hotel tables are written first and the result is computed from
-    the written tables, so the final step reads two small tables instead of
-    re-running both rollups, and a failure of the last step does not redo them.
+    Each step starts from what the step before it wrote.  An existing result is refused before any
+    work; after a failure the same call goes on with the first step that was not completed.
     """
     out = out_dir.rstrip("/")
-    centres = centroid_gazetteer_normalize(spark, tables_dir)
-    write_table(centres, f"{out}/centres")
-    usable = spark.read.parquet(f"{out}/centres").filter(F.col("Lat").isNotNull() & F.col("Long").isNotNull())
-    write_table(monthly_weather(read_observations(spark, tables_dir), usable), f"{out}/weather")
-    write_table(hotel_nights_by_residence(spark, tables_dir), f"{out}/hotels")
-    write_table(hotel_nights_long(spark, tables_dir), f"{out}/hotels_long")
-    result = enrich_exact(spark.read.parquet(f"{out}/weather"), spark.read.parquet(f"{out}/hotels_long"))
-    write_single_csv(result, f"{out}/weather_with_nights_csv")
+    target = f"{out}/weather_with_nights_csv"
+    refuse_existing(spark, target)
+    table = lambda name, df: spark.read.parquet(write_once(spark, f"{out}/{name}", lambda path: write_table(df(), path)))
+    centres = table("centres", lambda: centroid_gazetteer_normalize(spark, tables_dir)).dropna(subset=["Lat", "Long"])
+    weather = table("weather", lambda: monthly_weather(read_observations(spark, tables_dir), centres))
+    hotels = table("hotels", lambda: hotel_nights_by_residence(spark, tables_dir))
+    result = enrich_from_wide(weather, hotels)
+    write_single_csv(result, target)
     return result
 
 

@@ -1,277 +1,24 @@
-"""Nearest-centre assignment of points, with the centres as a broadcast lookup array.
-
-The centre table is a dimension of bounded size (one row per region).  It is
-aggregated into one array and attached to every point as a scalar subquery: Spark
-evaluates the subquery once and ships the array with the tasks, so the point side is
-never shuffled and no point-centre pairs are materialised.  Each point keeps only
-the minimum of its distances, computed inside one projection.
-"""
+"""Tagging rows with the nearest centre of their position."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climastay.functions.geo import EARTH_RADIUS_M, great_circle_m
-from climastay.sources.tables import new_shared_path, shared_dir
-
-# Largest centre table accepted for the broadcast lookup array.
-MAX_LOOKUP_CENTRES = 50_000
-# Largest table of tagged positions broadcast back to the rows (about 50 bytes a row).
-MAX_BROADCAST_POSITIONS = 1_000_000
-
-
-def _c(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def centre_array(centres: DataFrame, code: str = "code", name: str = "name",
-                 lat: str = "Lat", lon: str = "Long", max_centres: int = MAX_LOOKUP_CENTRES) -> Column:
-    """All centres with a position, as one array-of-struct column (a scalar subquery).
-
-    The size bound is checked inside the plan: every centre row asserts that the
-    table holds at most ``max_centres`` rows (a count computed once, as its own
-    scalar subquery) before any row is gathered, so an oversized table fails the
-    job instead of being broadcast.
-    """
-    usable = centres.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    size = usable.agg(F.count(F.lit(1))).scalar()
-    guarded = usable.filter(
-        F.assert_true(
-            size <= F.lit(max_centres),
-            F.lit(f"more than {max_centres} centres: split the centre table by area and assign each area separately"),
-        ).isNull()
-    )
-    packed = guarded.agg(
-        F.collect_list(
-            F.struct(
-                F.col(code).alias("code"),
-                F.col(name).alias("name"),
-                F.col(lat).cast("double").alias("lat"),
-                F.col(lon).cast("double").alias("lon"),
-            )
-        ).alias("centres")
-    )
-    return packed.scalar()
-
-
-def _ranked(centres: Column, plat: Column, plon: Column, radius: float) -> Column:
-    return F.transform(
-        centres,
-        lambda c: F.struct(
-            great_circle_m(plat, plon, c["lat"], c["lon"], radius).alias("distance_m"),
-            c["code"].alias("code"),
-            c["name"].alias("name"),
-            c["lat"].alias("lat"),
-            c["lon"].alias("lon"),
-        ),
-    )
-
-
-def nearest_of(centres: Column, lat: Column | str, lon: Column | str, radius: float = EARTH_RADIUS_M) -> Column:
-    """Struct ``(distance_m, code, name, lat, lon)`` of the nearest centre to a point.
-
-    Smallest distance wins; equal distances go to the smallest code, then name, in
-    text order.  A point with a null coordinate, or an empty centre array, gives null.
-    """
-    plat, plon = _c(lat), _c(lon)
-    best = F.array_min(_ranked(centres, plat, plon, radius))
-    return F.when(plat.isNotNull() & plon.isNotNull(), best)
-
-
-def k_nearest_of(centres: Column, lat: Column | str, lon: Column | str, k: int,
-                 radius: float = EARTH_RADIUS_M) -> Column:
-    """Array of the ``k`` nearest centre structs, ordered by distance, code, name."""
-    plat, plon = _c(lat), _c(lon)
-    ordered = F.array_sort(_ranked(centres, plat, plon, radius))
-    return F.when(plat.isNotNull() & plon.isNotNull(), F.slice(ordered, 1, k))
-
+from climastay.operators.sphere import nearest_centres
 
-def _with_nearest(df: DataFrame, lookup: Column, lat: str, lon: str, radius: float) -> DataFrame:
-    """``df`` plus column ``_nearest`` holding the nearest-centre struct of each row.
 
-    The struct is produced by a generator (``explode`` of a one-element array) rather
-    than a plain projection.  Filters that later test the centre name (an explicit
-    ``isNotNull`` or one inferred from an equi-join) can then not be pushed below the
-    search: without the generator Catalyst moves them down to the raw scan, and the
-    search would run once per raw row instead of once per row of ``df``.
-    """
-    bound = df.withColumn("_centres", lookup)
-    best = nearest_of(F.col("_centres"), lat, lon, radius)
-    return bound.select(*df.columns, F.explode(F.array(best)).alias("_nearest"))
-
-
-def tag_nearest(df: DataFrame, centres: DataFrame, lat: str, lon: str,
-                name_out: str = "departement", code_out: str = "depNum",
-                distance_out: str | None = None, per_position: bool = False,
-                radius: float = EARTH_RADIUS_M, method: str = "auto",
-                max_centres: int = MAX_LOOKUP_CENTRES, cell_deg: float = 1.0,
-                materialize: bool = False, centre_lat: str = "Lat", centre_lon: str = "Long") -> DataFrame:
+def tag_nearest(df: DataFrame, centres: DataFrame, lat: str, lon: str, name_out: str = "departement",
+                code_out: str = "depNum", distance_out: str | None = None) -> DataFrame:
     """Add the name and code (and optionally the distance) of each row's nearest centre.
 
-    The row count never changes.  ``method="broadcast"`` ships the centres as one
-    lookup array; ``"grid"`` finds the nearest centre with equi-joins on grid cells
-    (:func:`nearest_by_grid`) and never broadcasts them; ``"auto"`` counts the centre
-    table and broadcasts only up to ``max_centres`` rows.  With ``per_position=True``
-    (always, for the grid) the search runs once per distinct position and is joined
-    back on the position, which is the right shape for daily rows: positions are few
-    (stations times moves) while rows grow with time.
-
-    With ``materialize=True`` the tagged positions are written once to the shared
-    folder and counted; up to ``MAX_BROADCAST_POSITIONS`` rows they are broadcast, so
-    the rows of ``df`` are never shuffled for the join, and beyond that Spark joins
-    them by shuffle.  Use it when ``df`` is large (daily rows).
+    Smallest distance wins; equal distances go to the smallest code, then name.  A row without a
+    position stays, with nulls.  The search runs once per distinct position, and its written result
+    is joined back; Spark knows its size and broadcasts it while it is small.
     """
-    if method == "auto":
-        usable = centres.filter(F.col(centre_lat).isNotNull() & F.col(centre_lon).isNotNull())
-        # Counting stops after one row past the bound, however large the table is.
-        method = "broadcast" if usable.limit(max_centres + 1).count() <= max_centres else "grid"
-
-    def fields(prefix_cols: list[Column]) -> list[Column]:
-        cols = prefix_cols + [F.col("_nearest.name").alias(name_out), F.col("_nearest.code").alias(code_out)]
-        if distance_out:
-            cols.append(F.col("_nearest.distance_m").alias(distance_out))
-        return cols
-
-    if method == "broadcast" and not per_position:
-        lookup = centre_array(centres, lat=centre_lat, lon=centre_lon, max_centres=max_centres)
-        return _with_nearest(df, lookup, lat, lon, radius).select(*fields([F.col(c) for c in df.columns]))
-
-    # The positions pass through a generator before the distinct: otherwise Catalyst
-    # folds this distinct into an aggregate below ``df`` (positions are often its
-    # grouping keys) and re-reads the raw input.
-    positions = (
-        df.select(F.explode(F.array(F.struct(F.col(lat).alias("_plat"), F.col(lon).alias("_plon")))).alias("_p"))
-        .select("_p._plat", "_p._plon")
-        .filter(F.col("_plat").isNotNull() & F.col("_plon").isNotNull())
-        .distinct()
-    )
-    if method == "grid":
-        searched = nearest_by_grid(positions, centres, cell_deg=cell_deg, radius=radius, lat=centre_lat, lon=centre_lon)
-    else:
-        lookup = centre_array(centres, lat=centre_lat, lon=centre_lon, max_centres=max_centres)
-        searched = _with_nearest(positions, lookup, "_plat", "_plon", radius)
-    tagged = searched.select(*fields([F.col("_plat"), F.col("_plon")]))
-    if materialize:
-        spark = df.sparkSession
-        path = new_shared_path(spark, "tagged-positions")
-        tagged.write.parquet(path)
-        tagged = spark.read.parquet(path)
-        if tagged.count() <= MAX_BROADCAST_POSITIONS:
-            tagged = F.broadcast(tagged)
-    joined = df.join(
-        tagged,
-        (F.col(lat) == F.col("_plat")) & (F.col(lon) == F.col("_plon")),
-        "left",
-    )
+    found = nearest_centres(df.sparkSession, df.select(F.col(lat).alias("plat"), F.col(lon).alias("plon")), centres)
+    best = F.col("nearest")[0]
+    tags = {name_out: best["name"], code_out: best["code"]} | ({distance_out: best["distance_m"]} if distance_out else {})
+    tagged = found.select(F.col("plat").alias("_plat"), F.col("plon").alias("_plon"), *[c.alias(n) for n, c in tags.items()])
+    joined = df.join(tagged, (F.col(lat) == F.col("_plat")) & (F.col(lon) == F.col("_plon")), "left")
     return joined.drop("_plat", "_plon")
-
-
-def _block_safe_radius(plat: Column, pi: Column, pj: Column, r: int, cell_deg: float, radius: float) -> Column:
-    """Lower bound of the distance from a point to any position outside its searched block.
-
-    The block covers latitude cells ``pi-r..pi+r`` and longitude cells ``pj-r..pj+r``.
-    A centre outside it either differs in latitude by at least the gap to the block's
-    latitude edge (distance >= R * gap), or lies within the block's latitudes and
-    differs in longitude by at least the gap to a longitude edge, where the
-    haversine term is at least cos(lat) * min cos(block latitudes) * sin²(gap/2).
-    """
-    lo = (pi - r) * cell_deg
-    hi = (pi + r + 1) * cell_deg
-    big = F.lit(float("inf"))
-    gap_lat = F.least(
-        F.when(lo > -90.0, plat - lo).otherwise(big),
-        F.when(hi < 90.0, hi - plat).otherwise(big),
-    )
-    lat_bound = F.lit(radius) * F.radians(gap_lat)
-    if (2 * r + 1) * cell_deg >= 360.0:
-        return lat_bound
-    plon = F.col("_plon")
-    gap_lon = F.least(plon - (pj - r) * cell_deg, (pj + r + 1) * cell_deg - plon)
-    cos_min = F.least(F.cos(F.radians(F.greatest(lo, F.lit(-90.0)))), F.cos(F.radians(F.least(hi, F.lit(90.0)))))
-    h = F.sqrt(F.greatest(F.cos(F.radians(plat)) * cos_min, F.lit(0.0))) * F.sin(F.radians(gap_lon) / 2)
-    lon_bound = F.lit(2 * radius) * F.asin(F.least(h, F.lit(1.0)))
-    return F.least(lat_bound, lon_bound)
-
-
-def _cell_sizes(cell_deg: float) -> list[float]:
-    """Cell sizes of the successive rounds: about doubling, each dividing 360 degrees."""
-    if abs(360.0 / cell_deg - round(360.0 / cell_deg)) > 1e-9:
-        raise ValueError("cell_deg must divide 360 degrees")
-    sizes = [cell_deg]
-    while sizes[-1] < 180.0:
-        m = int(math.ceil(2 * sizes[-1] / cell_deg - 1e-9))
-        while abs(360.0 / (cell_deg * m) - round(360.0 / (cell_deg * m))) > 1e-9:
-            m += 1
-        sizes.append(cell_deg * m)
-    return sizes
-
-
-def nearest_by_grid(positions: DataFrame, centres: DataFrame, cell_deg: float = 1.0,
-                    radius: float = EARTH_RADIUS_M, code: str = "code", name: str = "name",
-                    lat: str = "Lat", lon: str = "Long") -> DataFrame:
-    """Exact nearest centre of each distinct position ``(_plat, _plon)`` without broadcasting centres.
-
-    Each round buckets the centres into grid cells and equi-joins every unresolved
-    position with the centres of the 3 x 3 cells around it; the best candidate is
-    kept when it is strictly closer than the lower bound for anything outside that
-    block.  Unresolved positions go to the next round with cells about twice as
-    large, so every round explodes a position into 9 cells only, and a round with
-    cells of 180 degrees or more covers the globe: the result equals a full search.
-    Output: ``_plat``, ``_plon`` and ``_nearest`` (struct ``distance_m, code, name,
-    lat, lon``).
-    """
-    usable = centres.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
-        F.col(lat).cast("double").alias("_clat"), F.col(lon).cast("double").alias("_clon"),
-        F.struct(F.col(code).alias("code"), F.col(name).alias("name"),
-                 F.col(lat).cast("double").alias("lat"), F.col(lon).cast("double").alias("lon")).alias("_c"),
-    )
-    todo = positions.select("_plat", "_plon")
-    done: DataFrame | None = None
-    offsets = F.sequence(F.lit(-1), F.lit(1))
-    for size in _cell_sizes(cell_deg):
-        ncols = int(round(360.0 / size))
-        cells = usable.select(
-            F.floor(F.col("_clat") / size).cast("int").alias("_ci"),
-            F.pmod(F.floor(F.col("_clon") / size).cast("int"), F.lit(ncols)).alias("_cj"),
-            "_c",
-        )
-        here = todo.withColumns({
-            "_pi": F.floor(F.col("_plat") / size).cast("int"),
-            "_pj": F.floor(F.col("_plon") / size).cast("int"),
-        })
-        around = (
-            here.select("*", F.explode(offsets).alias("_di"))
-            .select("*", F.explode(offsets).alias("_dj"))
-            .select(
-                "_plat", "_plon", "_pi", "_pj",
-                (F.col("_pi") + F.col("_di")).alias("_ci"),
-                F.pmod(F.col("_pj") + F.col("_dj"), F.lit(ncols)).alias("_cj"),
-            )
-            .dropDuplicates(["_plat", "_plon", "_ci", "_cj"])
-        )
-        cand = around.join(cells, ["_ci", "_cj"]).select(
-            "_plat", "_plon",
-            F.struct(
-                great_circle_m("_plat", "_plon", "_c.lat", "_c.lon", radius).alias("distance_m"),
-                F.col("_c.code").alias("code"), F.col("_c.name").alias("name"),
-                F.col("_c.lat").alias("lat"), F.col("_c.lon").alias("lon"),
-            ).alias("_cand"),
-        )
-        best = cand.groupBy("_plat", "_plon").agg(F.min("_cand").alias("_nearest"))
-        scored = here.join(best, ["_plat", "_plon"], "left").withColumn(
-            "_safe", _block_safe_radius(F.col("_plat"), F.col("_pi"), F.col("_pj"), 1, size, radius)
-        )
-        whole_globe = size >= 180.0
-        ok = F.lit(True) if whole_globe else F.coalesce(F.col("_nearest.distance_m") < F.col("_safe"), F.lit(False))
-        resolved = scored.filter(ok).select("_plat", "_plon", "_nearest")
-        done = resolved if done is None else done.unionByName(resolved)
-        if whole_globe:
-            break
-        shared_dir(positions.sparkSession)
-        todo = scored.filter(~ok).select("_plat", "_plon").checkpoint(eager=True)
-        if todo.isEmpty():
-            break
-    return done

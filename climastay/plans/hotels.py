@@ -89,14 +89,13 @@ def hotel_nights_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nights_long(read_catalog(spark, tables_dir), read_values(spark, tables_dir))
 
 
-def hotel_nights_by_residence(spark: SparkSession, tables_dir: str, years: range = DEFAULT_YEARS,
-                              months: range = range(1, 13)) -> DataFrame:
+def nights_by_residence(catalog: DataFrame, values: DataFrame, years: range = DEFAULT_YEARS,
+                        months: range = range(1, 13)) -> DataFrame:
     """Wide hotel table: one row per department and residence, one column per ``yyyy-MM``.
 
     A month without any numeric value is null.  ``months=range(1, 12)`` leaves out
     December, as an earlier version of this table did.
     """
-    catalog, values = read_catalog(spark, tables_dir), read_values(spark, tables_dir)
     periods = month_periods(years, months)
     wide = pivot_periods(nights_long(catalog, values), ["departement", "residence"], "period", "nights", periods)
     # Groups without any numeric cell keep their row, with nulls throughout.
@@ -106,6 +105,11 @@ def hotel_nights_by_residence(spark: SparkSession, tables_dir: str, years: range
     ).select(F.col("_d").alias("departement"), F.col("_r").alias("residence"), *periods)
 
 
+def hotel_nights_by_residence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hotel nights per department and residence, with one column per month of 2010 to 2019."""
+    return nights_by_residence(read_catalog(spark, tables_dir), read_values(spark, tables_dir))
+
+
 def series_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Series ids present in only one of the catalogue and values tables."""
     cat = read_catalog(spark, tables_dir).select(F.col("idBank")).distinct().withColumn("_c", F.lit(True))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from climastay.operators.nearest import centre_array, k_nearest_of, tag_nearest
+from climastay.operators.nearest import tag_nearest
+from climastay.operators.sphere import nearest_centres
 from climastay.plans.gazetteer import distinct_centres, usable_centres
 from climastay.plans.observations import read_observations
 from climastay.plans.weather import is_french
@@ -47,10 +48,10 @@ def station_nearest_departments_k3(spark: SparkSession, tables_dir: str, k: int
     positions = french_stations(read_stations(spark, tables_dir)).filter(
         F.col("lat").isNotNull() & F.col("lon").isNotNull()
     ).select("station", "lat", "lon").distinct()
-    lookup = centre_array(distinct_centres(spark, tables_dir))
-    ranked = positions.withColumn("_centres", lookup).select(
-        "station", "lat", "lon", F.posexplode(k_nearest_of(F.col("_centres"), "lat", "lon", k))
-    )
+    found = nearest_centres(spark, positions.select(F.col("lat").alias("plat"), F.col("lon").alias("plon")),
+                            distinct_centres(spark, tables_dir), k)
+    ranked = positions.join(found, (F.col("lat") == F.col("plat")) & (F.col("lon") == F.col("plon"))).select(
+        "station", "lat", "lon", F.posexplode("nearest"))
     return ranked.select(
         "station", "lat", "lon", (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("col.code").alias("depNum"), F.col("col.name").alias("departement"),

@@ -15,6 +15,7 @@ from climastay.schema import (
     DEFAULT_YEARS, FAHRENHEIT_MEASURES, FRENCH_NAME_MARK, WEATHER_COLUMNS, WEATHER_KEYS,
     WEATHER_MEASURES, WEATHER_SPEC,
 )
+from climastay.sources.tables import written
 
 STATION_MONTH_KEYS = ("STATION", "LATITUDE", "LONGITUDE", "YEAR", "MO")
 
@@ -56,11 +57,12 @@ def department_months(stations_by_month: DataFrame, centres: DataFrame, extrema:
 
     Each station-month weighs once.  Temperatures are converted to Celsius after
     both levels.  A station-month without a position forms the null department.
-    The search runs once per distinct station position and is joined back to the
-    station-months, which reuse one shuffle of the daily feed.
+    The station-months are written once, so the daily feed is read a single time for
+    the positions that are searched and for the measures.
     """
+    stations_by_month = written(stations_by_month.sparkSession, stations_by_month, "station-months")
     tagged = tag_nearest(stations_by_month, centres, "LATITUDE", "LONGITUDE",
-                         name_out="DEPARTEMENT", code_out="DEPNUM", per_position=True)
+                         name_out="DEPARTEMENT", code_out="DEPNUM")
     dept = rollup(tagged, WEATHER_KEYS, WEATHER_SPEC, extrema)
     return dept.withColumns({c: fahrenheit_to_celsius(c) for c in FAHRENHEIT_MEASURES}).select(*WEATHER_COLUMNS)
 
@@ -110,9 +112,9 @@ def department_monthly_weather_masked(spark: SparkSession, tables_dir: str) -> D
 
 def department_station_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct reporting stations and station positions per department and month."""
-    sm = station_monthly_weather(spark, tables_dir).select(*STATION_MONTH_KEYS)
+    sm = written(spark, station_monthly_weather(spark, tables_dir).select(*STATION_MONTH_KEYS), "station-months")
     tagged = tag_nearest(sm, usable_centres(spark, tables_dir), "LATITUDE", "LONGITUDE",
-                         name_out="DEPARTEMENT", code_out="DEPNUM", per_position=True)
+                         name_out="DEPARTEMENT", code_out="DEPNUM")
     return tagged.groupBy(*WEATHER_KEYS).agg(
         F.count_distinct("STATION").alias("stations"),
         F.count(F.lit(1)).alias("positions"),
@@ -145,18 +147,11 @@ def department_climate_normals(spark: SparkSession, tables_dir: str) -> DataFram
 def department_temperature_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department-month temperature as a departure from the department's calendar-month normal.
 
-    Normals and anomalies come from one masked monthly table; the normals are an
-    aggregate of it joined back on department and month (null-safe keys).
+    The normal is the mean over the years of the same department and calendar month.
     """
     monthly = department_monthly_weather_masked(spark, tables_dir).filter(F.col("TEMP").isNotNull())
-    normals = climate_normals(monthly).select(
-        F.col("DEPARTEMENT").alias("_d"), F.col("DEPNUM").alias("_n"), F.col("MO").alias("_m"), "TEMP_NORMAL"
-    )
-    cond = (
-        F.col("DEPARTEMENT").eqNullSafe(F.col("_d")) & F.col("DEPNUM").eqNullSafe(F.col("_n"))
-        & (F.col("MO") == F.col("_m"))
-    )
-    return monthly.join(normals, cond, "left").select(
+    normal = F.avg("TEMP").over(Window.partitionBy("DEPARTEMENT", "DEPNUM", "MO"))
+    return monthly.withColumn("TEMP_NORMAL", normal).select(
         *WEATHER_KEYS, "TEMP", "TEMP_NORMAL", (F.col("TEMP") - F.col("TEMP_NORMAL")).alias("TEMP_ANOMALY")
     )
 
@@ -195,8 +190,7 @@ def tagged_french_valid(spark: SparkSession, tables_dir: str, years: range | Non
     """French validated summaries with the nearest department of their position.
 
     The search runs once per distinct position; the tagged positions are written
-    to the shared folder, counted and broadcast back to the rows, so the daily rows
-    are never shuffled for the join.  Finding the positions costs a second, narrow
+    to the shared folder and joined back to the rows, which Spark does by broadcast while they are few.  Finding the positions costs a second, narrow
     scan of the feed (position and filter columns only), far cheaper than searching
     per daily row.
     """
@@ -204,7 +198,7 @@ def tagged_french_valid(spark: SparkSession, tables_dir: str, years: range | Non
     if years is not None:
         rows = rows.filter(F.year("DATE").between(years.start, years.stop - 1))
     return tag_nearest(rows, usable_centres(spark, tables_dir), "LATITUDE", "LONGITUDE",
-                       name_out="DEPARTEMENT", code_out="DEPNUM", per_position=True, materialize=True)
+                       name_out="DEPARTEMENT", code_out="DEPNUM")
 
 
 def daily_department_weather(spark: SparkSession, tables_dir: str) -> DataFrame:

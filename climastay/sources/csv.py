@@ -8,6 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Quotes inside cells are doubled, and blanks at the ends of a cell belong to it.
+TEXT_OPTIONS = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False,
+                "ignoreTrailingWhiteSpace": False}
+
+
+def read_text_cells(spark: SparkSession, path: str | list[str], sep: str = ",") -> DataFrame:
+    """CSV whose cells may hold separators, quotes and line breaks; empty cells are null.
+
+    Cells with line breaks keep a file from being split, so large exports should come in many files.
+    """
+    return spark.read.options(**TEXT_OPTIONS, sep=sep, multiLine=True, enforceSchema=False).csv(path)
+
+
 def read_csv(spark: SparkSession, path: str | list[str], sep: str = ",") -> DataFrame:
     """CSV with a header row; every column is read as text, names come from the header.
 

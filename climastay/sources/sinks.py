@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from climastay.sources.csv import TEXT_OPTIONS
+from climastay.sources.tables import exists
 
 
 def write_single_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -15,7 +19,33 @@ def write_single_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> N
     single writing task instead of collapsing the whole job into one task, as
     ``coalesce(1)`` would.
     """
-    df.repartition(1).write.mode(mode).option("header", True).csv(path)
+    df.repartition(1).write.mode(mode).options(**TEXT_OPTIONS).csv(path)
+
+
+def write_text_cells(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Write ``df`` as CSV that ``read_text_cells`` gives back unchanged, but for empty text, which reads as null."""
+    df.write.options(**TEXT_OPTIONS, sep=sep, quoteAll=True, emptyValue="", nullValue="").csv(path)
+
+
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` exists, unless a stopped run left it unfinished there."""
+    if exists(spark, f"{path}/_SUCCESS"):
+        raise FileExistsError(f"{path} exists already; choose another output folder")
+
+
+def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Write a step's result unless an earlier run completed it; return where it stands.
+
+    A run that was stopped leaves a folder without its success marker.  Nothing is removed then: the
+    step is written again beside it, under the next free number.
+    """
+    for attempt in count(1):
+        place = path if attempt == 1 else f"{path}-{attempt}"
+        if exists(spark, f"{place}/_SUCCESS"):
+            return place
+        if not exists(spark, place):
+            write(place)
+            return place
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:

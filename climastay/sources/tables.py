@@ -43,3 +43,25 @@ def shared_dir(spark: SparkSession) -> str:
 def new_shared_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def file_system(spark: SparkSession, path: str):
+    """File system and path object of ``path``, wherever it is stored."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, hadoop_path = file_system(spark, path)
+    return files.exists(hadoop_path)
+
+
+def written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Jobs that use a table several times compute it once this way, and a lost executor costs no
+    recomputation of what came before.
+    """
+    path = new_shared_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from climastay.sources.sinks import overwrite_partitions
-from climastay.sources.tables import new_shared_path, table_path
+from climastay.sources.tables import file_system, new_shared_path, table_path
 
 
 def file_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -28,16 +28,10 @@ def file_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
     return reader.parquet(folder)
 
 
-def _hadoop(spark: SparkSession, path: str):
-    """File system and path object of ``path``, wherever it is stored."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
 def table_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Stream the table ``name``, stored as one Parquet file or as a folder of part files."""
     path = table_path(tables_dir, name)
-    files, hadoop_path = _hadoop(spark, path)
+    files, hadoop_path = file_system(spark, path)
     if files.getFileStatus(hadoop_path).isDirectory():
         return file_feed(spark, path)
     return file_feed(spark, tables_dir, hadoop_path.getName())
@@ -58,7 +52,7 @@ def init_target(spark: SparkSession, path: str, schema: StructType, partition_by
     A stop while the first rows were written leaves a folder without its success
     marker; those partitions are then written again.
     """
-    files, marker = _hadoop(spark, f"{path}/_SUCCESS")
+    files, marker = file_system(spark, f"{path}/_SUCCESS")
     if not files.exists(marker):
         df = initial if initial is not None else spark.createDataFrame([], schema)
         overwrite_partitions(df.select(*schema.fieldNames()), path, partition_by)
@@ -120,5 +114,5 @@ def _swap_in(spark: SparkSession, rows: DataFrame, path: str, schema: StructType
     rows.write.parquet(staging)
     staged = spark.read.schema(schema).parquet(staging)
     overwrite_partitions(staged, path, partition_by)
-    files, made_here = _hadoop(spark, staging)
+    files, made_here = file_system(spark, staging)
     files.delete(made_here, True)

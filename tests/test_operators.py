@@ -98,10 +98,8 @@ def test_nearest_tie_goes_to_smallest_code_and_null_position_is_kept(spark):
     centres = spark.createDataFrame([("02", "B", 0.0, 1.0), ("01", "A", 0.0, -1.0)],
                                     "code string, name string, Lat double, Long double")
     points = spark.createDataFrame([(1, 0.0, 0.0), (2, None, 5.0), (3, 0.0, 0.9)], "id int, lat double, lon double")
-    for per_position in (False, True):
-        out = {r["id"]: (r["departement"], r["depNum"]) for r in
-               tag_nearest(points, centres, "lat", "lon", per_position=per_position).collect()}
-        assert out == {1: ("A", "01"), 2: (None, None), 3: ("B", "02")}
+    out = {r["id"]: (r["departement"], r["depNum"]) for r in tag_nearest(points, centres, "lat", "lon").collect()}
+    assert out == {1: ("A", "01"), 2: (None, None), 3: ("B", "02")}
 
 
 def _days(spark, rows):
@@ -199,27 +197,6 @@ def test_attribute_lookup_last_duplicate_wins_and_rows_never_multiply(spark):
     assert sorted((r["dep"] or "", r["code"]) for r in out) == [("", ""), ("Ain", "99"), ("Ain", "99"), ("Nowhere", "")]
 
 
-def test_grid_search_equals_a_full_search(spark, sf001):
-    import random
-
-    from climastay.operators.nearest import tag_nearest
-    from climastay.plans.gazetteer import usable_centres
-
-    centres = usable_centres(spark, sf001)
-    rng = random.Random(7)
-    # Made-up positions: around the centres, far away, near the poles and the date line.
-    pts = [(rng.uniform(40, 52), rng.uniform(-6, 10)) for _ in range(150)]
-    pts += [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(60)]
-    pts += [(89.9, 179.9), (-89.9, -179.9), (0.0, 180.0), (46.0, -179.99), (None, 2.0)]
-    points = spark.createDataFrame(pts, "lat double, lon double")
-    full = {(r["lat"], r["lon"]): (r["depNum"], r["departement"])
-            for r in tag_nearest(points, centres, "lat", "lon", method="broadcast").collect()}
-    for cell in (1.0, 7.5):
-        grid = {(r["lat"], r["lon"]): (r["depNum"], r["departement"])
-                for r in tag_nearest(points, centres, "lat", "lon", method="grid", cell_deg=cell).collect()}
-        assert grid == full
-
-
 def test_heatwave_spells_break_on_gaps_and_cool_days(spark):
     import datetime as dt
 

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from climastay.plans import enrichment, gazetteer, hotels, observations, stations, weather
+from climastay.plans import enrichment, gazetteer, hotels, observations, stations, surroundings, weather
 
 
 def plan_text(df) -> str:
@@ -20,7 +20,7 @@ def plan_text(df) -> str:
 
 JOBS = [
     fn
-    for mod in (gazetteer, stations, observations, weather, hotels, enrichment)
+    for mod in (gazetteer, stations, observations, surroundings, weather, hotels, enrichment)
     for name, fn in vars(mod).items()
     if callable(fn) and getattr(fn, "__module__", "") == mod.__name__ and not name.startswith("_")
     and fn.__code__.co_varnames[:2] == ("spark", "tables_dir") and name not in ("weather_nights_for_month",)
@@ -34,22 +34,14 @@ def test_no_nested_loop_or_python_rows(spark, sf0001, job):
         assert bad not in text, f"{job.__name__} plans {bad}"
 
 
-def test_monthly_weather_reads_the_measures_once_with_pushed_filters(spark, sf0001):
-    text = plan_text(weather.department_monthly_weather(spark, sf0001))
-    schemas = re.findall(r"Location: .*observations.*\n(?:.*\n)*?ReadSchema: (.*)", text)
-    # One full read of the measures; the distinct positions come from a narrow read.
-    assert sum("TEMP" in s for s in schemas) == 1
-    assert all("TEMP" in s or s.count(":") <= 5 for s in schemas)
+def test_monthly_weather_reads_the_feed_once_with_pushed_filters(spark, sf0001):
+    text = plan_text(weather.station_monthly_weather(spark, sf0001))
+    assert len(re.findall(r"Location: .*observations", text)) == 1
     assert "StringContains(NAME,, FR)" in text
     assert "GreaterThanOrEqual(DATE,2010-01-01)" in text
-
-
-def test_nearest_search_never_runs_in_a_scan_filter(spark, sf0001):
-    for job in (enrichment.national_monthly_weather_tourism, weather.hottest_departments_by_month,
-                weather.daily_department_weather, enrichment.weather_nights_correlation):
-        text = plan_text(job(spark, sf0001))
-        filters = re.findall(r"\(\d+\) Filter\n(?:.*\n)*?Condition : (.*)", text)
-        assert not any("array_min" in f for f in filters), job.__name__
+    # What follows starts from the written station-months.
+    for job in (weather.department_monthly_weather, weather.department_temperature_anomaly):
+        assert not re.findall(r"Location: .*observations", plan_text(job(spark, sf0001))), job.__name__
 
 
 def test_latest_version_combines_before_the_shuffle(spark, sf0001):

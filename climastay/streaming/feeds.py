@@ -1,15 +1,20 @@
-"""Streaming sources and partition-wise merge into Parquet tables."""
+"""Streaming sources, and target tables whose partitions are replaced all at once.
+
+A target table is a folder of Parquet files and numbered versions.  A version lists the folder of each
+partition, and the latest one is the table.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from climastay.sources.sinks import overwrite_partitions
-from climastay.sources.tables import file_system, new_shared_path, table_path
+from climastay.sources.tables import file_system, table_path
 
 
 def file_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -37,82 +42,97 @@ def table_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return file_feed(spark, tables_dir, hadoop_path.getName())
 
 
-def read_target(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A partitioned target table read back with its declared schema.
+def _partition(partition_by: Sequence[str]) -> Column:
+    """Name of the partition that a row falls in."""
+    return F.md5(F.to_json(F.struct(*partition_by)))
 
-    The declared schema keeps text partition values such as ``01`` as text.
-    """
-    return spark.read.schema(schema).parquet(path)
+
+def _current(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
+    """Number of the latest version of a table, and the folder of each of its partitions; 0 if it has none."""
+    files, folder = file_system(spark, f"{path}/_versions")
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    latest = max((int(name) for name in names if name.isdigit()), default=0)
+    if not latest:
+        return 0, {}
+    stream = files.open(file_system(spark, f"{path}/_versions/{latest:012d}")[1])
+    text = spark._jvm.java.util.Scanner(stream, "UTF-8").useDelimiter("\\A").next()
+    stream.close()
+    return latest, json.loads(text)
+
+
+def _publish(spark: SparkSession, path: str, version: int, folders: dict[str, str]) -> None:
+    """Make a version current.  Its list appears whole or not at all, as it is written aside and renamed."""
+    files, aside = file_system(spark, f"{path}/_versions/_{uuid.uuid4().hex}")
+    stream = files.create(aside)
+    stream.write(bytearray(json.dumps(folders), "utf-8"))
+    stream.close()
+    if not files.rename(aside, file_system(spark, f"{path}/_versions/{version:012d}")[1]):
+        raise RuntimeError(f"another job has changed {path}")
+
+
+def _read(spark: SparkSession, folders: Iterable[str], schema: StructType) -> DataFrame:
+    folders = sorted(folders)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def read_target(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current version of a target table."""
+    return _read(spark, _current(spark, path)[1].values(), schema)
 
 
 def init_target(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str],
                 initial: DataFrame | None = None) -> None:
-    """Create the target table once; a table that was written completely is left as it is (resume).
+    """Create the target table once; a table that has a version is left as it is (resume)."""
+    if not _current(spark, path)[0]:
+        rows = initial if initial is not None else spark.createDataFrame([], schema)
+        _replace(spark, path, schema, partition_by, rows, set(), compact=False)
 
-    A stop while the first rows were written leaves a folder without its success
-    marker; those partitions are then written again.
-    """
-    files, marker = file_system(spark, f"{path}/_SUCCESS")
-    if not files.exists(marker):
-        df = initial if initial is not None else spark.createDataFrame([], schema)
-        overwrite_partitions(df.select(*schema.fieldNames()), path, partition_by)
-        files.create(marker).close()
 
-
-def _layout(df: DataFrame, partition_by: Sequence[str], compact: bool) -> DataFrame:
-    # Small derived tables (aggregates) are written one file per partition; large ones
-    # keep the task parallelism of their plan.
-    return df.repartition(*partition_by) if compact else df
+def _names(changes: DataFrame, partition_by: Sequence[str]) -> set[str]:
+    """The partitions that rows fall in: at most one name per partition of the table."""
+    return {row[0] for row in changes.select(_partition(partition_by)).distinct().collect()}
 
 
 def touched_partitions(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str],
                        changes: DataFrame) -> DataFrame:
-    """The rows of ``path`` in the partitions that ``changes`` fall in; other partitions are not read.
-
-    The touched partition values are fetched and tested as literals, which Spark uses to
-    leave out folders; there is at most one value per partition of the table.
-    """
-    touched = changes.select(*partition_by).distinct().collect()
-    inside = F.lit(True)
-    for name in partition_by:
-        values = {row[name] for row in touched}
-        inside = inside & (F.col(name).isin(*(values - {None})) | (F.col(name).isNull() & F.lit(None in values)))
-    keys = spark.createDataFrame(touched, changes.select(*partition_by).schema)
-    return read_target(spark, path, schema).filter(inside).join(F.broadcast(keys), list(partition_by), "left_semi")
+    """The rows of ``path`` in the partitions that ``changes`` fall in; other partitions are not read."""
+    folders = _current(spark, path)[1]
+    return _read(spark, {folders[name] for name in _names(changes, partition_by) & folders.keys()}, schema)
 
 
 def merge_partitions(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str],
                      changes: DataFrame, combine: Callable[[DataFrame], DataFrame], compact: bool = False) -> None:
     """Merge ``changes`` into the partitions of ``path`` they fall in.
 
-    The current rows of the touched partitions are unioned with the changes and
-    reduced by ``combine`` (which keeps one row per key); the result replaces those
-    partitions only.  It is first written once to a staging table in the shared
-    folder, which cuts the lineage to the files about to be replaced.  ``combine``
-    must be idempotent, so merging the same changes twice gives the same table.
-    ``compact`` writes one file per partition, for small aggregate tables.
+    The current rows of the touched partitions are unioned with the changes and reduced by ``combine``
+    (which keeps one row per key).  ``combine`` must be idempotent, so merging the same changes twice
+    gives the same table.  ``compact`` writes one file per partition, for small aggregate tables.
     """
-    current = touched_partitions(spark, path, schema, partition_by, changes)
+    folders, touched = _current(spark, path)[1], _names(changes, partition_by)
+    current = _read(spark, {folders[name] for name in touched & folders.keys()}, schema)
     merged = combine(current.unionByName(changes.select(*schema.fieldNames())))
-    _swap_in(spark, _layout(merged.select(*schema.fieldNames()), partition_by, compact), path, schema, partition_by)
+    _replace(spark, path, schema, partition_by, merged, touched, compact)
 
 
 def replace_partitions(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str],
                        rows: DataFrame, compact: bool = False) -> None:
     """Replace the partitions ``rows`` fall in with ``rows`` (recomputed content)."""
-    _swap_in(spark, _layout(rows.select(*schema.fieldNames()), partition_by, compact), path, schema, partition_by)
+    _replace(spark, path, schema, partition_by, rows, set(), compact)
 
 
-def _swap_in(spark: SparkSession, rows: DataFrame, path: str, schema: StructType,
-             partition_by: Sequence[str]) -> None:
-    """Compute ``rows`` once into a staging table, then replace the target's partitions from it.
+def _replace(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str], rows: DataFrame,
+             touched: set[str], compact: bool) -> None:
+    """Write ``rows`` beside the table and then publish a version that has them in place of the ``touched`` partitions.
 
-    The staging folder is made here, under the shared folder, and removed once its
-    rows are in the target.
+    Files in use are never changed: a stop before the new version appears leaves the old one whole, and
+    readers of the old version keep it.  A stopped run's folder belongs to no version.
     """
-    staging = new_shared_path(spark, "staging")
-    rows.write.parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging)
-    overwrite_partitions(staged, path, partition_by)
-    files, made_here = file_system(spark, staging)
-    files.delete(made_here, True)
+    version, folders = _current(spark, path)
+    place = f"{path}/rows-{uuid.uuid4().hex}"
+    typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in schema]
+    rows = rows.select(*typed, _partition(partition_by).alias("_partition"))
+    (rows.repartition("_partition") if compact else rows).write.partitionBy("_partition").parquet(place)
+    files, folder = file_system(spark, place)
+    new = {f.getPath().getName().removeprefix("_partition="): f"{place}/{f.getPath().getName()}"
+           for f in files.listStatus(folder) if f.isDirectory()}
+    _publish(spark, path, version + 1, {k: v for k, v in folders.items() if k not in touched} | new)

@@ -10,6 +10,7 @@ from climastay.functions.text import is_plain_number, zone_name
 from climastay.operators.wide import period_of_column, unpivot_months
 from climastay.plans import enrichment, hotels, models
 from climastay.plans.observations import STATION_ID_PATTERN
+from climastay.streaming import feeds
 from climastay.streaming.feeds import init_target, read_target, table_feed, touched_partitions
 
 
@@ -89,10 +90,13 @@ def test_feeds_read_tables_stored_as_folders(spark, tmp_path, parts):
     assert spark.read.parquet(out).count() == 9
 
 
+NUMBERED = "n int, part string"
+
+
 def test_an_interrupted_first_write_is_completed(spark, tmp_path):
-    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, part string")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], NUMBERED)
     path = tmp_path / "target"
-    (path / "_temporary").mkdir(parents=True)
+    (path / "rows-0" / "_temporary").mkdir(parents=True)
     init_target(spark, str(path), rows.schema, ("part",), initial=rows)
     assert read_target(spark, str(path), rows.schema).count() == 2
     init_target(spark, str(path), rows.schema, ("part",), initial=rows.withColumn("n", F.lit(7)))
@@ -100,9 +104,33 @@ def test_an_interrupted_first_write_is_completed(spark, tmp_path):
 
 
 def test_only_touched_partitions_are_read(spark, tmp_path):
-    rows = spark.createDataFrame([(i, f"{i:02d}") for i in range(12)], "n int, part string")
+    rows = spark.createDataFrame([(i, None if i == 5 else f"{i:02d}") for i in range(12)], NUMBERED)
     init_target(spark, str(tmp_path / "target"), rows.schema, ("part",), initial=rows)
-    found = touched_partitions(spark, str(tmp_path / "target"), rows.schema, ("part",), rows.where("n in (3, 4)"))
-    assert sorted(r["n"] for r in found.collect()) == [3, 4]
-    plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [part" in plan
+    found = touched_partitions(spark, str(tmp_path / "target"), rows.schema, ("part",), rows.where("n in (3, 5)"))
+    assert sorted(r["n"] for r in found.collect()) == [3, 5]
+    assert len({f.rsplit("/", 2)[-2] for f in found.inputFiles()}) == 2
+
+
+@pytest.mark.parametrize("stop", ["before", "during", "after"])
+def test_a_stop_while_partitions_are_replaced_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, stop):
+    path = str(tmp_path / "target")
+    old = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], NUMBERED)
+    changes = spark.createDataFrame([(4, "a"), (5, "d")], NUMBERED)
+    init_target(spark, path, old.schema, ("part",), initial=old)
+    merge = lambda: feeds.merge_partitions(spark, path, old.schema, ("part",), changes, lambda df: df.distinct())
+    held = lambda: sorted(r["n"] for r in read_target(spark, path, old.schema).collect())
+
+    def stopped(*args, publish=feeds._publish):
+        if stop == "after":
+            publish(*args)
+        elif stop == "during":
+            (tmp_path / "target" / "_versions" / "_half").write_text("{")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(feeds, "_publish", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            merge()
+    assert held() == ([1, 2, 3, 4, 5] if stop == "after" else [1, 2, 3])
+    merge()  # the batch is repeated when the job starts again
+    assert held() == [1, 2, 3, 4, 5]

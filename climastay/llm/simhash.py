@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from climastay.llm.common import join_facts, text_or_empty, written
+from climastay.llm.common import join_facts, small_batches, text_or_empty, written
 from climastay.llm.components import connected_components
 
 BITS = 64
@@ -46,7 +46,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id, fingerprint`` (as a signed long) of every row; a null text counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             prints = [fingerprint(text, shingle_words) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
 

@@ -29,7 +29,7 @@ from climastay.llm.shared_keys import among, joined_keys, key_ranges, mixed
 
 LENGTH, SHINGLE = 100, 32
 # Bytes of whole documents that are handled together, and strings that are hashed at a time.
-CHUNK_BYTES, SLICE = 8 << 20, 1 << 20
+CHUNK_BYTES, SLICE = 4 << 20, 1 << 20
 # Bytes of text for each range of anchors.
 RANGE_BYTES = 32 << 20
 LAST = (1 << 63) - 1

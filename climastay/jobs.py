@@ -30,7 +30,9 @@ from climastay.plans.hotels import hotel_nights_by_residence
 from climastay.plans.observations import dedup_latest, read_observations, rejects, validate, with_year_month
 from climastay.plans.weather import monthly_weather
 from climastay.settings import recommended_settings
-from climastay.sources.sinks import overwrite_partitions, refuse_existing, write_once, write_single_csv, write_table
+from climastay.sources.sinks import (
+    overwrite_partitions, refuse_existing, replace_partition, write_once, write_single_csv, write_table,
+)
 
 
 def write_weather_with_nights(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -56,18 +58,19 @@ def archive_observations(spark: SparkSession, tables_dir: str, out_dir: str,
     """Write validated rows partitioned by year and month, and the rejected rows.
 
     With ``months`` (``yyyy-MM`` keys) only those months are recomputed and their
-    partitions replaced; other partitions stay untouched.
+    partitions replaced, also by nothing; other partitions stay untouched.
     """
     out = out_dir.rstrip("/")
     obs = read_observations(spark, tables_dir)
-    if months:
-        obs = obs.filter(F.substring("DATE", 1, 7).isin(*months))
-    overwrite_partitions(with_year_month(validate(obs)), f"{out}/archive", ("year", "month"))
-    quarantine = rejects(obs).withColumn("_month", F.substring("DATE", 1, 7))
-    if months:
-        overwrite_partitions(quarantine, f"{out}/quarantine", ("_month",))
-    else:
-        quarantine.write.mode("overwrite").partitionBy("_month").parquet(f"{out}/quarantine")
+    month = F.substring("DATE", 1, 7)
+    quarantined = lambda rows: rejects(rows).withColumn("_month", F.when(month.rlike(r"^\d{4}-(0[1-9]|1[0-2])\z"), month).otherwise("other"))
+    if not months:
+        overwrite_partitions(with_year_month(validate(obs)), f"{out}/archive", ("year", "month"))
+        quarantined(obs).write.mode("overwrite").partitionBy("_month").parquet(f"{out}/quarantine")
+    for name in months or ():
+        rows, (year, number) = obs.filter(month == name), map(int, name.split("-"))
+        replace_partition(with_year_month(validate(rows)), f"{out}/archive", {"year": year, "month": number})
+        replace_partition(quarantined(rows), f"{out}/quarantine", {"_month": name})
 
 
 def write_deduplicated(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
@@ -79,7 +82,7 @@ def write_deduplicated(spark: SparkSession, tables_dir: str, out_dir: str) -> No
 def refresh_weather_nights_month(spark: SparkSession, tables_dir: str, final_path: str, month: str) -> DataFrame:
     """Recompute one month of the weather-with-nights table and replace only that partition."""
     rows = weather_nights_for_month(spark, tables_dir, month)
-    overwrite_partitions(rows, final_path, ("YEAR", "MO"))
+    replace_partition(rows, final_path, dict(zip(("YEAR", "MO"), month.split("-"))))
     return rows
 
 

@@ -56,6 +56,12 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     writer.parquet(path)
 
 
+def replace_partition(df: DataFrame, path: str, partition: dict[str, object]) -> None:
+    """Replace one named partition of a table with ``df``, also if ``df`` is empty; other partitions stay."""
+    folder = "/".join(f"{name}={value}" for name, value in partition.items())
+    df.drop(*partition).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` holds rows for.
 

@@ -49,6 +49,15 @@ def test_archive_rewrites_only_the_given_month(spark, sf0001):
     assert_same_rows(again.select(*columns), first)
 
 
+def test_a_month_without_rows_is_emptied(spark, sf0001, tmp_path):
+    jobs.archive_observations(spark, sf0001, str(tmp_path))
+    left = spark.read.parquet(os.path.join(sf0001, "observations.parquet")).where("DATE not like '2015-07%'")
+    left.write.parquet(str(tmp_path / "tables" / "observations.parquet"))
+    kept = spark.read.parquet(str(tmp_path / "archive")).where("not (year = 2015 and month = 7)").count()
+    jobs.archive_observations(spark, str(tmp_path / "tables"), str(tmp_path), months=["2015-07"])
+    assert spark.read.parquet(str(tmp_path / "archive")).count() == kept
+
+
 def _partition_files(out):
     return [
         {"f": os.path.relpath(p, out), "mtime": os.path.getmtime(p)}

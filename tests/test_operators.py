@@ -29,17 +29,17 @@ def _one(df, col):
 @pytest.mark.parametrize(
     "text,lat,lon",
     [
-        ("46° 05′ 58″ N, 5° 20′ 56″ E", 46.09944, 5.34889),
+        ("45° 30′ 18″ N, 6° 15′ 36″ E", 45.505, 6.26),
         ("48° 15′ 40″ N, 4° 03′ 32″ O", 48.26111, -4.05889),
         ("48° 15′ 40″ N, 4° 03′ 32″ W", 48.26111, -4.05889),
-        ("46° 05′ 58″ N; 5° 20′ 56″ E", 46.09944, 5.34889),
+        ("45° 30′ 18″ N; 6° 15′ 36″ E", 45.505, 6.26),
         ("47° 30′ 36″ N, 2° 06′ 18″ O", 47.51, -2.105),
         ("  44°17′17″ N, 4°01′46″ O ", 44.28806, -4.02944),
         ("21° 08′ 17″ S, 55° 33′ 11″ E", -21.13806, 55.55306),
         ("10° 00′ 30.5″ N, 1° 00′ 00″ E", 10.00847, 1.0),
         ("junk", None, None),
         ("n/d", None, None),
-        ("46° 05′ 58″ E, 5° 20′ 56″ N", None, None),
+        ("45° 30′ 18″ E, 6° 15′ 36″ N", None, None),
     ],
 )
 def test_dms_parsing(spark, text, lat, lon):
@@ -51,9 +51,9 @@ def test_dms_parsing(spark, text, lat, lon):
 
 def test_gazetteer_drops_subheader_and_keeps_repeats(spark):
     raw = spark.createDataFrame(
-        [(None, None, "km²", "latitude, longitude"), ("01", "Ain", "5000", "46° 05′ 58″ N, 5° 20′ 56″ E"),
-         ("01", "Ain", "5000", "46° 05′ 58″ N, 5° 20′ 56″ E"), ("2A", "Corse", "1", "n/d"),
-         ("Total", "x", "1", "46° 05′ 58″ N, 5° 20′ 56″ E")],
+        [(None, None, "km²", "latitude, longitude"), ("01", "Ain", "5000", "45° 30′ 18″ N, 6° 15′ 36″ E"),
+         ("01", "Ain", "5000", "45° 30′ 18″ N, 6° 15′ 36″ E"), ("2A", "Corse", "1", "n/d"),
+         ("Total", "x", "1", "45° 30′ 18″ N, 6° 15′ 36″ E")],
         "code string, name string, area string, centre string",
     )
     out = normalize_centres(raw).orderBy("code").collect()

@@ -23,7 +23,7 @@ from climastay.llm.shared_keys import SUMMARY_SCHEMA, among, frequent_keys, join
 
 LONGEST = 4
 # Bytes of text that are counted together before their counts are sent out.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 # Bytes that are split into words at a time.
 SLICE_BYTES = 1 << 20
 ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -73,7 +73,7 @@ def _slices(text: bytes) -> Iterator[bytes]:
 class Grams:
     """Words of a chunk as numbers, and hashes of the phrases that start at each word."""
 
-    def __init__(self, lang: str, body: bytes):
+    def __init__(self, lang: str, body: bytes, longest: int = LONGEST):
         number: dict[bytes, int] = {}
         ids = []
         for piece in _slices(zstandard.decompress(body)):
@@ -88,7 +88,7 @@ class Grams:
         self.words = hashes[self.ids]
         self.keys = [mixed(self.words ^ np.uint64(xxhash.xxh64_intdigest(lang.encode())))]
         self.whole = [self.inside]
-        for n in range(1, LONGEST):
+        for n in range(1, longest):
             self.keys.append(mixed(self.keys[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + self.words[n:]))
             self.whole.append(self.whole[-1][:-1] & self.inside[n:])
 
@@ -124,7 +124,7 @@ def _short_counts(ranges: int, threshold: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in _rows(batch):
-                yield summarize(row["chunk"], Grams(row["lang"], row["body"]).short(), ranges, threshold)
+                yield summarize(row["chunk"], Grams(row["lang"], row["body"], 2).short(), ranges, threshold)
 
     return run
 

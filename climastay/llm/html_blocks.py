@@ -13,11 +13,17 @@ BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu nav ol option p pre section select "
     "summary table tbody td tfoot th thead title tr ul".split())
 # Elements whose content is no text of the page.  The raw ones hold no tags and run to the end of the page if unclosed.
-_RAW = "script|style|textarea|iframe"
-_HIDDEN = re.compile(r"<(/?)(noscript|template|svg|object)(?=[\s/>])[^>]*>", re.IGNORECASE)
+RAW_TAGS = ("script", "style", "textarea", "iframe")
+HIDDEN_TAGS = ("noscript", "template", "svg", "object")
+
+# A > inside a quoted value does not end a tag; quotes count only right after an equals sign.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)|=)*+"""
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})(?=[\s/>])(?:[^>]*/>|.*?(?:</\1\s*>|\Z))|<(/?)([a-zA-Z][a-zA-Z0-9]*)([^>]*)>|<[!?/][^>]*>|[^<]+|<",
-    re.DOTALL | re.IGNORECASE)
+    rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)|[^<]+|<", re.DOTALL)
+_RAW_START = {tag: re.compile(rf"<{tag}(?=[\s/>])", re.IGNORECASE) for tag in RAW_TAGS}
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+(?:>|\Z)", re.IGNORECASE) for tag in RAW_TAGS}
+_HIDDEN = re.compile(rf"<(/?)({'|'.join(HIDDEN_TAGS)})(?=[\s/>])({_ATTRIBUTES})(?:>|\Z)", re.IGNORECASE)
+_CLOSED_ITSELF = re.compile(r"""(?:^|[\s"'])/$""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 
@@ -41,7 +47,7 @@ def _hidden_parts(page: str) -> dict[int, int]:
     for tag in _HIDDEN.finditer(page):
         own = opened.setdefault(tag[2].lower(), [])
         if not tag[1]:
-            if not tag[0].endswith("/>"):
+            if not _CLOSED_ITSELF.search(tag[3]):
                 own.append(tag.start())
         elif own:
             start = own.pop()
@@ -53,15 +59,34 @@ def _hidden_parts(page: str) -> dict[int, int]:
     return parts
 
 
-def _tokens(page: str) -> Iterator[re.Match[str]]:
-    """Tags and texts of a page in order, without hidden elements."""
-    hidden, at = _hidden_parts(page), 0
+def _markup(page: str) -> Iterator[re.Match[str]]:
+    """Tags (slash, name, attributes) and texts of a page in order, without hidden elements and raw content."""
+    hidden = _hidden_parts(page)
+    ends: dict[str, tuple[int, int]] = {}
+
+    def after(token: re.Match[str]) -> int:
+        """Where reading goes on after a tag or text."""
+        at, tag = token.end(), token[2] and not token[1] and token[2].lower()
+        if tag not in RAW_TAGS:
+            return at
+        if ends.get(tag, (-1, -1))[0] < at:
+            found = _RAW_END[tag].search(page, at)
+            ends[tag] = found.span() if found else (len(page), len(page))
+        start, end = ends[tag]
+        # <iframe/> is empty, unless an end tag of its own follows.
+        empty = _CLOSED_ITSELF.search(token[3]) and (start == len(page) or _RAW_START[tag].search(page, at, start))
+        return at if empty else end
+
+    at = 0
     while at < len(page):
         for token in _TOKEN.finditer(page, at):
-            at = hidden.get(token.start(), token.end())
-            if at != token.end():
+            if token.start() in hidden:
+                at = hidden[token.start()]
                 break
             yield token
+            at = after(token)
+            if at != token.end():
+                break
 
 
 def read_blocks(page: str) -> list[Block]:
@@ -69,7 +94,8 @@ def read_blocks(page: str) -> list[Block]:
 
     A block is the text between two places where a block element starts or ends.  Its path
     holds the names of the open elements; ``linked`` is the share of its characters in links.
-    Broken markup is read as far as it goes: an end tag closes the elements left open within.
+    Tags, comments and quoted attributes end where a browser ends them.  Broken markup is read as
+    far as it goes: an end tag closes the elements left open within.
     """
     blocks: list[Block] = []
     open_tags: list[tuple[str, tuple[str, ...]]] = []
@@ -79,23 +105,25 @@ def read_blocks(page: str) -> list[Block]:
     def finish() -> None:
         nonlocal link_size
         if parts:
-            text = " ".join(html.unescape("".join(parts)).split())
+            text = " ".join("".join(parts).split())
             if text:
                 path = tuple(name for _, names in open_tags for name in names)
                 blocks.append(Block(text, path, min(1.0, link_size / len(text))))
             parts.clear()
         link_size = 0
 
-    for token in _tokens(page):
-        tag = token[3]
+    for token in _markup(page):
+        tag, closes = token[2], token[1]
         if tag is None:
             text = token[0]
             if text[0] != "<" or text == "<":
+                # A character reference ends where a tag starts, so texts are decoded before they are joined.
+                text = html.unescape(text)
                 parts.append(text)
                 link_size += len(text) if in_link else 0
             continue
-        tag, closes = tag.lower(), token[2]
-        if tag == "a" and token[4][:1] != "-":
+        tag = tag.lower()
+        if tag == "a":
             in_link = not closes
         elif tag == "br":
             parts.append(" ")
@@ -111,6 +139,6 @@ def read_blocks(page: str) -> list[Block]:
                 if open_tags and open_tags[-1][0] in ("p", "li") and tag in ("p", "li", open_tags[-1][0]):
                     open_tags.pop()
                 if tag != "hr":
-                    open_tags.append((tag, _names(tag, token[4])))
+                    open_tags.append((tag, _names(tag, token[3])))
     finish()
     return blocks

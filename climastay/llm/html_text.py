@@ -8,6 +8,7 @@ that are set between menus, notices, forms, comments and other surroundings.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -17,20 +18,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climastay.llm.common import text_or_empty
+from climastay.llm.common import small_batches, text_or_empty
 from climastay.llm.html_blocks import Block, read_blocks
 
-PATH_SIZE, WORD_SIZE, HIDDEN = 128, 32, 16
+PATH_SIZE, WORD_SIZE, HIDDEN = 512, 32, 16
+# Longer names count by their first letters too, so that "commentlist" resembles "comments".
+STEM = 7
 INPUTS = PATH_SIZE + WORD_SIZE + 4
 # Pages that give the paragraphs of practice pages, and practice pages, at most.
 SAMPLE_PAGES, PRACTICE_PAGES = 200, 400
 # Cells (pages times blocks of the longest) that are labelled in one go.
 CELLS = 200_000
 
-# Surroundings of practice pages; # stands for the text.
+# Surroundings of practice pages; # stands for the text, $ for a name that says nothing.
 MAIN = ("<article>#</article>", "<main>#</main>", "<main><article>#</article></main>", "<div class=content>#</div>",
         "<div id=main><div class=post>#</div></div>", "<section class=article-body>#</section>",
-        "<div class=entry-content>#</div>", "<body>#")
+        "<div class=entry-content>#</div>", "<body>#", "<article><div class=$>#</div></article>",
+        "<main><div class=$><div class=$>#</div></div></main>")
 BEFORE = ("<nav><ul><li><a href=/>#</a></li><li><a href=/>#</a></li><li><a href=/>#</a></li></ul></nav>",
           "<header><div class=logo>#</div></header>", "<div class=menu><a href=/>#</a></div>", "<div class=ad>#</div>",
           "<div class=cookie-notice><p>#</p><button>#</button></div>", "<div class=breadcrumb><a href=/>#</a></div>",
@@ -38,16 +42,26 @@ BEFORE = ("<nav><ul><li><a href=/>#</a></li><li><a href=/>#</a></li><li><a href=
 WITHIN = ("<div class=ad>#</div>", "<aside><p>#</p></aside>", "<div class=newsletter><form><label>#</label></form></div>",
           "<div class=related><ul><li><a href=/>#</a></li></ul></div>", "<div class=share><a href=/>#</a></div>")
 AFTER = ("<footer>#</footer>", "<aside class=sidebar><h3>#</h3><p>#</p></aside>",
-         "<section class=comments><h3>#</h3><div class=comment><p>#</p></div><div class=comment><p>#</p></div></section>",
-         "<div id=comments><p>#</p><p>#</p></div>", "<div class=footer><p>#</p></div>", "<div class=sponsored><p>#</p></div>",
+         "<div class=footer><p>#</p></div>", "<div class=sponsored><p>#</p></div>",
          "<form><label>#</label><select><option>#</option></select><button>#</button></form>",
          "<div class=sidebar><ul><li><a href=/>#</a></li></ul></div>")
+# Parts of an article beside its paragraphs, and what holds reader comments.
+PARTS = ("<ul>*</ul>", "<ol>*</ol>", "<table>*</table>", "<table><thead><tr><th>#</th><th>#</th></tr></thead><tbody>*</tbody></table>",
+         "<dl><dt>#</dt><dd>#</dd></dl>", "<figure><figcaption>#</figcaption></figure>", "<section><h3>#</h3><p>#</p></section>")
+ITEMS = {"l": ("<li>#</li>", "<li><a href=/>#</a></li>", "<li><p>#</p></li>", "<li><a href=/>#</a> #</li>"),
+         "t": ("<tr><td>#</td><td>#</td></tr>", "<tr><th>#</th><td>#</td><td>#</td></tr>", "<tr><td><a href=/>#</a></td><td>#</td></tr>")}
+COMMENT_NAMES = ("comments", "commentlist", "comment-list", "responses", "discussion", "replies", "reader-comments", "thread",
+                 "respond", "feedback", *"$$$$$$")
+COMMENTS = (("div", "<div class=comment><p>#</p></div>"), ("section", "<div><b>#</b><p>#</p></div>"), ("ol", "<li>#</li>"),
+            ("ul", "<li class=comment><p>#</p></li>"), ("section", "<article><header>#</header><p>#</p></article>"),
+            ("div", "<p>#</p>"), ("section", "<p>#</p>"), ("ol", "<li><p>#</p><a href=/>#</a></li>"))
 
 
 def page_vectors(blocks: list[Block]) -> np.ndarray:
     """One row of inputs per block."""
     count = len(blocks)
-    path_cells = [row * PATH_SIZE + crc32(name.encode()) % PATH_SIZE for row, b in enumerate(blocks) for name in b.path]
+    path_cells = [row * PATH_SIZE + crc32(name.encode()) % PATH_SIZE for row, b in enumerate(blocks)
+                  for name in {part for name in b.path for part in (name, name[:STEM])}]
     words = [b.text.lower().encode().split() for b in blocks]
     word_cells = [row * WORD_SIZE + crc32(word) % WORD_SIZE for row, found in enumerate(words) for word in found]
     path = np.minimum(np.bincount(np.array(path_cells, np.int64), minlength=count * PATH_SIZE), 1).reshape(count, -1)
@@ -170,29 +184,51 @@ def train_labeller(pages: list[np.ndarray], labels: list[np.ndarray], rounds: in
 def practice_page(rng: np.random.Generator, texts: list[str]) -> tuple[list[Block], np.ndarray]:
     """A made-up page around some of the given texts, and which of its blocks are main text."""
     mark = "␟"
-    some = lambda: texts[rng.integers(len(texts))]
-    short = lambda: " ".join(some().split()[:rng.integers(1, 12)])
+    pick = lambda choices: choices[rng.integers(len(choices))]
+    short = lambda: " ".join(pick(texts).split()[:rng.integers(1, 12)])
+    name = lambda: "".join(map(chr, rng.integers(97, 123, 8)))
+
+    def filled(pattern: str, long: float, before: str = "") -> str:
+        """The pattern with a text in each gap, a whole one with the chance ``long``."""
+        first, *rest = pattern.split("#")
+        return first + "".join(before + (pick(texts) if rng.random() < long else short()) + part for part in rest)
 
     def around(patterns: tuple[str, ...], most: int) -> str:
-        picked = [patterns[rng.integers(len(patterns))] for _ in range(rng.integers(0, most + 1))]
-        return "".join(part + (some() if rng.random() < 0.2 else short()) * (i < len(parts) - 1)
-                       for parts in (p.split("#") for p in picked) for i, part in enumerate(parts))
+        return "".join(filled(pick(patterns), 0.2) for _ in range(rng.integers(0, most + 1)))
+
+    def comments(names: tuple[str, ...]) -> str:
+        tag, item = pick(COMMENTS)
+        title = "<h3>#</h3>" * (tag in ("div", "section") and rng.random() < 0.5)
+        attribute = pick(("class", "id"))
+        return filled(f"<{tag} {attribute}={pick(names)}>{title}{item * rng.integers(1, 6)}</{tag}>", 0.6)
 
     body = [f"<h1>{mark}{short()}</h1>"] * (rng.random() < 0.9)
     for _ in range(rng.integers(1, 14)):
-        tag = ("p", "p", "p", "p", "li", "h2", "blockquote", "pre")[rng.integers(8)]
-        body.append(f"<{tag}>{mark}{some() if rng.random() < 0.8 else short()}</{tag}>")
+        if rng.random() < 0.15:
+            part = pick(PARTS)
+            items = ITEMS["l" if "l>*" in part else "t"]
+            body.append(filled(part.replace("*", pick(items) * rng.integers(1, 6)), 0.2, mark))
+        else:
+            tag = pick(("p", "p", "p", "p", "li", "h2", "blockquote", "pre"))
+            body.append(filled(f"<{tag}>#</{tag}>", 0.8, mark))
         if rng.random() < 0.08:
             body.append(around(WITHIN, 1))
+    if rng.random() < 0.1:
+        body.append(comments(COMMENT_NAMES[:-6]))
     title = f"<html><head><title>{short()}</title></head><body>"
-    page = title + around(BEFORE, 4) + MAIN[rng.integers(len(MAIN))].replace("#", "".join(body)) + around(AFTER, 4)
-    blocks = read_blocks(page)
+    after = [around(AFTER, 4), comments(COMMENT_NAMES) * (rng.random() < 0.5)]
+    page = title + around(BEFORE, 4) + pick(MAIN).replace("#", "".join(body)) + "".join(after[::pick((1, -1))])
+    blocks = read_blocks(re.sub(r"(?<==)\$", lambda _: name(), page))
     main = np.array([mark in b.text for b in blocks], dtype=np.float32)
     return [b._replace(text=b.text.replace(mark, "") or " ") for b in blocks], main
 
 
 def train(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, practice_pages: int = PRACTICE_PAGES) -> BlockLabeller:
-    """Train on practice pages made of the texts of ``sample_pages`` pages at most, chosen by a hash of their ids."""
+    """Train on practice pages made of the texts of ``sample_pages`` pages at most, chosen by a hash of their ids.
+
+    Pages without id or of 100,000 characters or more give no texts for practice; an empty table
+    gives a model trained on a single word.
+    """
     sample = pages.where("page_id is not null and length(html) < 100000").orderBy(
         F.xxhash64("page_id"), "page_id").select("html").limit(sample_pages).collect()
     texts = [b.text.replace("<", " ").replace("&", " ") for row in sample for b in read_blocks(row["html"])]
@@ -205,12 +241,12 @@ def extract_text(spark: SparkSession, pages: DataFrame, model: BlockLabeller) ->
     """``page_id, url, text``: the main text of every page, its blocks joined by line breaks.
 
     A null or empty page, or one without main text, gives an empty text.  Each input row gives
-    one output row; other columns play no part.
+    one output row, so an empty table gives none; other columns play no part.
     """
     shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             read = [read_blocks(page) for page in batch.column(2).to_pylist()]
             vectors = [page_vectors(blocks) if blocks else np.zeros((0, INPUTS)) for blocks in read]
             texts = ["\n".join(b.text for b, main in zip(blocks, labels, strict=True) if main)

@@ -1,22 +1,23 @@
 """Token counts of whole texts, with huge documents encoded in overlapping chunks.
 
-A chunk is encoded with the offsets of its pieces.  Two neighbouring chunks share an overlap;
-the first offset that is a boundary in both encodings, and a boundary in every encoding of
-the text (see ``pieces``), is where the count passes from one chunk to the next.  Where the
-overlap holds no such place (a very long run without white space), it is widened.
+A chunk is encoded with the offsets of its tokens.  Two neighbouring chunks share an overlap;
+the last place in it where a token ends in both encodings, and which is a boundary in every
+encoding of the text (see ``pieces``), is where the count passes from one chunk to the next.
+Where the overlap holds no such place (a very long run without white space), it is widened.
+Texts that fit into one chunk are counted by their pieces, whose counts are remembered.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
-from itertools import accumulate
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climastay.llm.common import text_or_empty
+from climastay.llm.common import small_batches, text_or_empty
 from climastay.llm.pieces import cut
 
 CHUNK_CHARS = 65_536
@@ -45,26 +46,34 @@ class PieceCounter:
             self.known[piece] = len(encoded)
         return list(map(self.known.__getitem__, pieces))
 
-
-def count_tokens(text: str, count: Callable[[list[str]], list[int]], chunk: int = CHUNK_CHARS,
-                 overlap: int = OVERLAP_CHARS) -> int:
-    """Tokens of one text, holding the encoding of no more than one chunk and its overlaps at a time."""
-    total, begin, ahead = 0, 0, overlap
-    while begin < len(text):
-        end = begin + chunk
-        if end + ahead >= len(text):
-            return total + sum(count(cut(text[begin:])))
-        pieces = cut(text[begin:end + ahead])
-        ends = list(accumulate(map(len, pieces), initial=begin))
-        # The next chunk starts in the middle of anything; its first piece and the last of both are unsure.
-        after = set(accumulate(map(len, cut(text[end:end + ahead])[:-1]), initial=end)) - {end}
-        common = next((i for i in range(len(ends) - 2, 0, -1) if ends[i] in after), None)
-        if common is None:
+    def token_ends(self, text: str) -> np.ndarray:
+        """The character offset at which each token of a text ends."""
+        offsets = self.tokenizer.encode(text, add_special_tokens=False).offsets
+        return np.fromiter((end for _, end in offsets), np.int64, len(offsets))
+
+
+def count_tokens(text: str, count: PieceCounter, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
+    """Tokens of one text, holding the encoding of no more than one chunk and its overlap at a time."""
+    if len(text) <= chunk:
+        return sum(count(cut(text)))
+    total = begin = counted = 0
+    ahead = overlap
+    while True:
+        end, stop = begin + chunk, begin + chunk + ahead
+        ends = begin + count.token_ends(text[begin:stop])
+        before = np.searchsorted(ends, counted, "right")
+        if stop >= len(text):
+            return total + len(ends) - int(before)
+        shared = text[end:stop]
+        # The last piece may go on behind the overlap.
+        stable = end + np.cumsum([len(piece) for piece in cut(shared)[:-1]], dtype=np.int64)
+        common = np.intersect1d(np.intersect1d(stable, ends), end + count.token_ends(shared))
+        if not len(common):
             ahead *= 2
             continue
-        total += sum(count(pieces[:common]))
-        begin, ahead = ends[common], overlap
-    return total
+        counted = int(common[-1])
+        total += int(np.searchsorted(ends, counted, "right") - before)
+        begin, ahead = max(end, counted - overlap), overlap
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 1024, chunk: int = CHUNK_CHARS,
@@ -73,12 +82,12 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 1024, chunk:
 
     Counts are those of the library for ``tokenizer_file`` over the whole text, without added
     begin or end tokens.  A null text counts as empty: 0 bytes and 0 tokens.  Each input row gives
-    one output row, repeated rows too; other columns play no part.
+    one output row, repeated rows too, and an empty table gives none; other columns play no part.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = _counter(tokenizer_file)
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes = [count_tokens(text, count, chunk, overlap) for text in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])

@@ -334,22 +334,53 @@ def test_text_beside_hidden_elements_stays(before, after):
     assert [(b.text, b.linked) for b in read_blocks(f"<nav>{before}</nav><p>The article</p>{after}")] == [("The article", 0)]
 
 
+@pytest.mark.parametrize(("page", "texts"), [
+    ('<p data-x="a > b">Hello</p>', ["Hello"]), ("<p title=it's>Hello</p>", ["Hello"]), ("<p a = '>' b>Hello", ["Hello"]),
+    ("<script src=https://x.org/>code</script>Hello", ["Hello"]), ('<script src="x" />code</script>Hello', ["Hello"]),
+    ('<iframe src="x"/>Hello', ["Hello"]), ('<script src="x"/><p>Hello</p><script>code</script>', ["Hello"]),
+    ("<!-->Hello", ["Hello"]), ("<!--->Hello", ["Hello"]), ("<!-- x --!>Hello<!-- x", ["Hello"]),
+    ("&not<b>in;</b>", ["¬in;"]), ("1 < 2 &lt;b&gt;<p", ["1 < 2 <b>"])])
+def test_markup_ends_where_a_browser_ends_it(page, texts):
+    assert [b.text for b in read_blocks(page)] == texts
+
+
 def test_many_unclosed_elements_are_read_in_one_go():
     assert [b.text for b in read_blocks("<svg><object>" * 100_000 + "<p>The article")] == ["The article"]
 
 
-def test_main_text_of_unseen_pages(spark):
+@pytest.fixture(scope="module")
+def made_up_line():
     draw = random.Random(6)
     words = [f"word{i}" for i in range(300)]
-    line = lambda: " ".join(draw.choices(words, k=draw.randrange(3, 40))) + "."
+    return lambda most=40: " ".join(draw.choices(words, k=draw.randrange(3, most))) + "."
+
+
+@pytest.fixture(scope="module")
+def labeller(spark, made_up_line):
+    pages = [(i, "".join(f"<p>{made_up_line()}</p>" for _ in range(8))) for i in range(60)]
+    return html_text.train(spark.createDataFrame(pages, "page_id long, html string"))
+
+
+@pytest.mark.parametrize(("within", "after"), [
+    ("", "<div class=comments><p>#</p></div>"),
+    ("<table><tr><td>*</td><td>*</td></tr><tr><td>*</td><td>*</td></tr></table>", ""),
+    ("<ul><li><a href=/>*</a></li><li><a href=/>*</a></li></ul>", ""),
+    ("", "<ol class=commentlist><li><p>#</p></li><li><p>#</p></li></ol>"),
+    ("", "<section class=responses><p>#</p><p>#</p></section>")])
+def test_main_text_of_unseen_pages(spark, made_up_line, labeller, within, after):
     pages, wanted = [], {}
     for i in range(60):
-        body = [line() for _ in range(draw.randrange(1, 9))]
-        wanted[i] = "\n".join(body)
-        pages.append((i, f"u{i}", f"<html><title>{line()}</title><body><nav><ul><li><a href=/>{line()}</a></ul></nav><article>"
-                      + "".join(f"<p>{x}</p>" for x in body)
-                      + f"</article><div class=comments><p>{line()}</p></div><footer>{line()}</footer>"))
+        body = [made_up_line() for _ in range(2 + i % 7)]
+        cells = [made_up_line(6) for _ in range(within.count("*"))]
+        filled = within
+        for cell in cells:
+            filled = filled.replace("*", cell, 1)
+        wanted[i] = "\n".join([*body[:-1], *cells, body[-1]])
+        pages.append((i, f"u{i}", f"<html><title>{made_up_line()}</title><body><nav><ul><li><a href=/>{made_up_line()}</a></ul></nav>"
+                      "<article>" + "".join(f"<p>{x}</p>" for x in body[:-1]) + filled + f"<p>{body[-1]}</p></article>"
+                      + after.replace("#", made_up_line()) + f"<footer>{made_up_line()}</footer>"))
     table = spark.createDataFrame([*pages, (90, None, None), (91, "u", "")], "page_id long, url string, html string")
-    got = {r["page_id"]: r["text"] for r in html_text.extract_text(spark, table, html_text.train(table)).collect()}
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(spark, table, labeller).collect()}
     assert got[90] == got[91] == ""
     assert sum(got[i] == text for i, text in wanted.items()) >= 57
+    assert html_text.extract_text(spark, table.limit(0), labeller).count() == 0

@@ -110,6 +110,48 @@ def hotel_nights_by_residence(spark: SparkSession, tables_dir: str) -> DataFrame
     return nights_by_residence(read_catalog(spark, tables_dir), read_values(spark, tables_dir))
 
 
+def fill_series_gaps(values: DataFrame) -> DataFrame:
+    """``idBank, period, value, estimate``: every month between the first and last value of a series.
+
+    A repeated series counts with its greatest value of a month.  A month without a value has an
+    estimate: the mean of the values one year before and after, or the only one of them.
+    Estimates don't feed other estimates.
+    """
+    month = F.substring("period", 1, 4).cast("int") * 12 + F.substring("period", 6, 2).cast("int") - 1
+    known = values_long(values).groupBy("idBank", month.alias("_at")).agg(F.max("value").alias("_known"))
+    # Each value brings the months up to the next one, so all steps share one partitioning by series.
+    by_series = Window.partitionBy("idBank").orderBy("_at")
+    last = F.coalesce(F.lead("_at").over(by_series) - 1, F.col("_at"))
+    months = known.withColumn("_last", last).select(
+        "idBank", F.explode(F.sequence("_at", "_last")).alias("_month"), "_at", "_known",
+    ).select("idBank", "_month", F.when(F.col("_month") == F.col("_at"), F.col("_known")).alias("value"))
+    by_month = Window.partitionBy("idBank").orderBy("_month")
+    before, after = F.lag("value", 12).over(by_month), F.lead("value", 12).over(by_month)
+    around = months.withColumns({"_before": before, "_after": after})
+    mean = (F.coalesce("_before", "_after") + F.coalesce("_after", "_before")) / 2
+    period = F.format_string("%04d-%02d", F.floor(F.col("_month") / 12), F.col("_month") % 12 + 1)
+    return around.select("idBank", period.alias("period"), "value", F.when(F.col("value").isNull(), mean).alias("estimate"))
+
+
+def nights_with_gaps_filled(catalog: DataFrame, values: DataFrame) -> DataFrame:
+    """Hotel nights by department, residence and period, reported and with the gaps of single series filled.
+
+    Each series counts once per department and residence.  ``gaps`` counts the series without a
+    value in the month, ``open_gaps`` those of them without an estimate.
+    """
+    gap = F.col("value").isNull()
+    return fill_series_gaps(values).join(department_series(catalog).distinct(), "idBank").groupBy(
+        "departement", "residence", "period").agg(
+        F.sum("value").alias("reported"), F.count_if(gap).alias("gaps"),
+        F.count_if(gap & F.col("estimate").isNull()).alias("open_gaps"),
+        F.sum(F.coalesce("value", "estimate")).alias("nights"))
+
+
+def hotel_nights_gaps_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hotel nights per department, residence and month that a missing or secret figure doesn't lower."""
+    return nights_with_gaps_filled(read_catalog(spark, tables_dir), read_values(spark, tables_dir))
+
+
 def series_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Series ids present in only one of the catalogue and values tables."""
     cat = read_catalog(spark, tables_dir).select(F.col("idBank")).distinct().withColumn("_c", F.lit(True))

@@ -171,3 +171,29 @@ FROM nights_long GROUP BY departement, residence
 """
 
 CASES["hotel_nights_by_residence"] = HOTEL_NIGHTS_BY_RESIDENCE
+
+HOTEL_NIGHTS_GAPS_FILLED = f"""
+WITH {NIGHTS_CTES},
+best AS (SELECT idBank, CAST(period || '-01' AS DATE) AS month, max(value) AS value FROM values_long GROUP BY ALL),
+months AS (
+  SELECT idBank, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM best GROUP BY idBank
+),
+filled AS (
+  SELECT m.idBank, m.month, b.value,
+    CASE WHEN b.value IS NULL THEN
+      CASE WHEN p.value IS NULL THEN n.value WHEN n.value IS NULL THEN p.value ELSE (p.value + n.value) / 2 END END AS estimate
+  FROM months m
+  LEFT JOIN best b ON b.idBank = m.idBank AND b.month = m.month
+  LEFT JOIN best p ON p.idBank = m.idBank AND p.month = m.month - INTERVAL 1 YEAR
+  LEFT JOIN best n ON n.idBank = m.idBank AND n.month = m.month + INTERVAL 1 YEAR
+)
+SELECT s.departement, s.residence, strftime(f.month, '%Y-%m') AS period, sum(f.value) AS reported,
+  count(*) FILTER (WHERE f.value IS NULL) AS gaps,
+  count(*) FILTER (WHERE f.value IS NULL AND f.estimate IS NULL) AS open_gaps,
+  sum(coalesce(f.value, f.estimate)) AS nights
+FROM filled f JOIN (SELECT DISTINCT * FROM series) s ON s.idBank = f.idBank
+GROUP BY s.departement, s.residence, f.month
+"""
+
+CASES["hotel_nights_gaps_filled"] = HOTEL_NIGHTS_GAPS_FILLED

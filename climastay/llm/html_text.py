@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from climastay.llm.common import small_batches, text_or_empty
 from climastay.llm.html_blocks import Block, read_blocks
 
-PATH_SIZE, WORD_SIZE, HIDDEN = 512, 32, 16
+PATH_SIZE, WORD_SIZE, HIDDEN = 256, 32, 16
 # Longer names count by their first letters too, so that "commentlist" resembles "comments".
 STEM = 7
 INPUTS = PATH_SIZE + WORD_SIZE + 4
 # Pages that give the paragraphs of practice pages, and practice pages, at most.
 SAMPLE_PAGES, PRACTICE_PAGES = 200, 400
 # Cells (pages times blocks of the longest) that are labelled in one go.
-CELLS = 200_000
+CELLS = 20_000
 
 # Surroundings of practice pages; # stands for the text, $ for a name that says nothing.
 MAIN = ("<article>#</article>", "<main>#</main>", "<main><article>#</article></main>", "<div class=content>#</div>",

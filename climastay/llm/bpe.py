@@ -14,7 +14,7 @@ import gc
 import json
 from array import array
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -183,13 +183,27 @@ def decode_ids(ids: list[int], texts: dict[int, bytes]) -> str:
     return b"".join(map(texts.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@cache
-def _codec(tokenizer_file: str) -> BytePairCodec:
-    """The encoder of this Python worker, kept from task to task."""
-    codec = BytePairCodec.from_file(tokenizer_file)
-    # The automaton lives as long as the worker; the garbage collector need not visit it again and again.
-    gc.freeze()
-    return codec
+class CodecOfJob:
+    """An encoder that every Python worker builds when it first needs it.
+
+    As a broadcast variable it serves all tasks of a job in a worker, and its memory is free
+    again when the worker turns to other work.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        self.tokenizer_file = tokenizer_file
+
+    @cached_property
+    def codec(self) -> BytePairCodec:
+        codec = BytePairCodec.from_file(self.tokenizer_file)
+        # The garbage collector need not visit the large automaton again and again.
+        gc.freeze()
+        return codec
+
+    @cached_property
+    def texts(self) -> dict[int, bytes]:
+        """The bytes that each id stands for."""
+        return {i: token for token, i in self.codec.ids.items()} | {i: t.encode() for t, i in self.codec.special.items()}
 
 
 @cache
@@ -199,20 +213,29 @@ def token_texts(tokenizer_file: str) -> dict[int, bytes]:
     return {i: token for token, i in vocabulary.items()} | {i: text.encode() for text, i in special.items()}
 
 
+def _encoded(texts: pa.Array, codec: BytePairCodec) -> pa.ListArray:
+    packed = [codec.encode(text.as_py()) for text in texts]
+    ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
+
+
+def _decoded(ids: pa.ListArray, known: dict[int, bytes]) -> pa.Array:
+    flat, sizes = ids.flatten().to_numpy(), ids.value_lengths().fill_null(0).to_numpy()
+    return pa.array([decode_ids(own.tolist(), known) for own in np.split(flat, np.cumsum(sizes)[:-1])], pa.string())
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, ids``: the token ids of every whole text.
 
     No begin or end tokens are added; special tokens written out in a text get their own id.
-    A null or empty text gives an empty array.  Each input row gives one output row; other
-    columns play no part.
+    A null or empty text gives an empty array.  Each input row gives one output row, an empty
+    table none; other columns play no part.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(CodecOfJob(tokenizer_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(tokenizer_file)
         for batch in small_batches(batches):
-            packed = [codec.encode(text) for text in batch.column(1).to_pylist()]
-            ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
+            ids = _encoded(batch.column(1), shared.value.codec)
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(
@@ -225,9 +248,23 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = token_texts(tokenizer_file)
         for batch in small_batches(batches):
-            ids = batch.column(1)
-            flat, sizes = ids.flatten().to_numpy(), ids.value_lengths().fill_null(0).to_numpy()
-            texts = [decode_ids(own.tolist(), known) for own in np.split(flat, np.cumsum(sizes)[:-1])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _decoded(batch.column(1), known)], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``doc_id, ids, text``: the token ids of every whole text and the text that they decode to.
+
+    The same as ``decode_documents`` of ``encode_documents``, in one pass of one Python worker per task.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(CodecOfJob(tokenizer_file))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            ids = _encoded(batch.column(1), shared.value.codec)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), ids, _decoded(ids, shared.value.texts)], ["doc_id", "ids", "text"])
+
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(
+        run, "doc_id long, ids array<int>, text string")

@@ -41,9 +41,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of the token ids of each document and of the text that they decode to."""
-    path = byte_bpe_file()
-    encoded = bpe.encode_documents(read_table(spark, folder, "documents"), path)
-    return bpe.decode_documents(encoded, path).select(
+    return bpe.round_trip(read_table(spark, folder, "documents"), byte_bpe_file()).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))

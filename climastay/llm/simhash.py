@@ -12,6 +12,7 @@ member is linked to the smallest one instead of to all others.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -25,21 +26,38 @@ from climastay.llm.components import connected_components
 
 BITS = 64
 SEED = 42
+# Bytes of a text that are hashed at a time, up to the next blank.
+SLICE_BYTES = 1 << 18
+BLANK = re.compile(rb"[\t-\r ]")
+
+
+def _words(text: bytes) -> Iterator[list[bytes]]:
+    """The lower-cased (A-Z) words of a text, some at a time."""
+    begin = 0
+    while begin < len(text):
+        blank = BLANK.search(text, begin + SLICE_BYTES)
+        end = blank.start() if blank else len(text)
+        yield text[begin:end].lower().split()
+        begin = end
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     """SimHash of a UTF-8 text: lower-cased (A-Z), split at ASCII white space; 0 if it has no words."""
     import xxhash
 
-    words = text.lower().split()
-    if not words:
-        return 0
-    shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle_words)), strict=False))
-    if len(words) < shingle_words:
-        shingles = iter([b" ".join(words)])
-    hashes = np.fromiter(map(partial(xxhash.xxh64_intdigest, seed=SEED), shingles), dtype=">u8")
-    set_in = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
-    return int.from_bytes(np.packbits(2 * set_in > len(hashes)).tobytes(), "big", signed=True)
+    hashed = partial(xxhash.xxh64_intdigest, seed=SEED)
+    set_in, total, words = np.zeros(BITS, np.int64), 0, []
+    for more in _words(text):
+        words += more
+        shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle_words)), strict=False))
+        hashes = np.fromiter(map(hashed, shingles), dtype=">u8")
+        set_in += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
+        total += len(hashes)
+        # The last words begin shingles that run on into the next slice.
+        words = words[max(0, len(words) - shingle_words + 1):]
+    if not total:
+        return int.from_bytes(hashed(b" ".join(words)).to_bytes(8, "big"), "big", signed=True) if words else 0
+    return int.from_bytes(np.packbits(2 * set_in > total).tobytes(), "big", signed=True)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -47,7 +65,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            prints = [fingerprint(text, shingle_words) for text in batch.column(1).to_pylist()]
+            prints = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
 
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text")).mapInArrow(

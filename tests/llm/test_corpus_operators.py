@@ -8,11 +8,13 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -86,6 +88,14 @@ def test_encoding_and_decoding_equal_the_library(spark, tokenizer_file):
         assert got[i]["text"] == library.decode(ids, skip_special_tokens=False) == text
 
 
+def test_one_pass_round_trip_equals_both_steps(spark, docs, no_docs, tokenizer_file):
+    steps = bpe.decode_documents(bpe.encode_documents(docs, tokenizer_file), tokenizer_file)
+    once = bpe.round_trip(docs, tokenizer_file)
+    assert once.schema == steps.schema
+    assert sorted(once.collect()) == sorted(steps.collect())
+    assert bpe.round_trip(no_docs, tokenizer_file).count() == 0
+
+
 @pytest.mark.parametrize(("chunk", "overlap"), [(65_536, 256), (16, 4), (7, 3)])
 def test_token_counts_do_not_depend_on_chunks(tokenizer_file, chunk, overlap):
     library, count = Tokenizer.from_file(tokenizer_file), PieceCounter(tokenizer_file)
@@ -143,6 +153,18 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert got == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 160)}
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 7, 1 << 18])
+@pytest.mark.parametrize("size", [1, 3, 5])
+def test_fingerprints_against_counting_each_bit(monkeypatch, slice_bytes, size):
+    monkeypatch.setattr(simhash, "SLICE_BYTES", slice_bytes)
+    for text in [*odd_texts(60), "One two", "one TWO three four\x0bfive six  seven\ttwo three four"]:
+        words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text))
+        shingles = [" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(shingle.encode(), seed=42) for shingle in shingles]
+        expected = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text.encode(), size) % 2 ** 64 == expected
+
+
 def test_near_duplicates_against_all_pairs(spark, docs, no_docs):
     rows = simhash.near_duplicates(spark, docs).collect()
     prints = {r["doc_id"]: r["fingerprint"] & (2 ** 64 - 1) for r in rows}

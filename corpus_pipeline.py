@@ -37,7 +37,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the text that they decode to."""
-    return bpe.decode_documents(bpe.encode_documents(docs, byte_bpe_file()), byte_bpe_file())
+    return bpe.round_trip(docs, byte_bpe_file())
 
 
 STAGES = [

@@ -189,7 +189,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``doc_id, n_words, places`` (first word and label of each phrase that names a licence) and
     ``spans`` (label, first and last word and covered share of each wording found).  Words are
     counted from 0.  A null or empty text has no words, places or spans.  Each input row gives
-    one output row; other columns play no part.
+    one output row, and an empty table gives none; other columns play no part.
     """
     place = pa.struct([("word", pa.int64()), ("label", pa.string())])
     span = pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()),

@@ -121,7 +121,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 3
     Documents are linked if their fingerprints differ in ``distance`` bits or fewer, directly or
     through others.  Texts without words share fingerprint 0 and are linked like any others.
     Each input row gives one output row; rows without ``doc_id`` get the component of their
-    fingerprint, null if no row of it has an id.
+    fingerprint, null if no row of it has an id.  An empty table gives no rows.
     """
     return _grouped(spark, docs, shingle_words, distance).select(
         "doc_id", "fingerprint", F.col("first.id").alias("component_id"))

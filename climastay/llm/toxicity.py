@@ -182,7 +182,7 @@ def grade_documents(spark: SparkSession, docs: DataFrame, model: SeverityModel,
     """``doc_id, severity, toxic`` for every row of ``docs``.
 
     A null or empty text gets the severity of a text without words.  Repeated rows are graded
-    each; other columns play no part.
+    each, and an empty table gives no rows; other columns play no part.
     """
     shared = spark.sparkContext.broadcast(model)
 

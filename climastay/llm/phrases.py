@@ -4,12 +4,13 @@ A phrase of n words can only be frequent if all shorter phrases in it are.  So f
 pairs are found first, and longer phrases are counted only where all their pairs are frequent.
 Both steps use Misra-Gries summaries per range of phrase hashes (see ``shared_keys``), which
 lose no frequent phrase but may keep others; a last pass counts the survivors exactly, by their
-words instead of hashes.
+words instead of hashes.  Its counts are sent per chunk and range, not per phrase, and added up there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climastay.llm.common import text_or_empty, written
-from climastay.llm.shared_keys import SUMMARY_SCHEMA, among, frequent_keys, joined_keys, key_ranges, mixed, summarize
+from climastay.llm.shared_keys import (
+    KEY_BITS, SUMMARY_SCHEMA, among, frequent_keys, key_ranges, mixed, packed, range_ends, summarize, unpacked, unpacked_keys,
+)
 
 LONGEST = 4
 # Bytes of text that are counted together before their counts are sent out.
 CHUNK_BYTES = 4 << 20
 # Bytes that are split into words at a time.
 SLICE_BYTES = 1 << 20
+# Words of text for each range of phrase hashes.
+RANGE_WORDS = 8 << 20
 ENDS = b".,;:!?\n\x0b\x0c\r"
 # Lower-cases A-Z and writes every end of a piece as a full stop and a tab as a blank.
 PLAIN = bytes(ord(".") if b in ENDS else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -86,10 +91,12 @@ class Grams:
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.vocabulary), np.uint64, len(self.vocabulary))
         self.inside = self.ids != number.get(b".", -1)
         self.words = hashes[self.ids]
-        self.keys = [mixed(self.words ^ np.uint64(xxhash.xxh64_intdigest(lang.encode())))]
+        whole_hash = mixed(self.words ^ np.uint64(xxhash.xxh64_intdigest(lang.encode())))
+        self.keys = [whole_hash >> np.uint64(64 - KEY_BITS)]
         self.whole = [self.inside]
         for n in range(1, longest):
-            self.keys.append(mixed(self.keys[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + self.words[n:]))
+            whole_hash = mixed(whole_hash[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.words[n:])
+            self.keys.append(whole_hash >> np.uint64(64 - KEY_BITS))
             self.whole.append(self.whole[-1][:-1] & self.inside[n:])
 
     def short(self) -> np.ndarray:
@@ -103,15 +110,15 @@ class Grams:
             pairs.append(pairs[-1][:-1] & pairs[0][len(pairs):])
         return np.concatenate([self.keys[n][pairs[n - 1]] for n in range(2, LONGEST)])
 
-    def counted(self, frequent: np.ndarray) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
-        """Words per phrase, phrases and exact counts, of those phrases that are ``frequent`` by hash."""
+    def counted(self, frequent: np.ndarray) -> Iterator[tuple[np.ndarray, list[bytes], np.ndarray]]:
+        """Hashes, phrases and exact counts, of those phrases that are ``frequent`` by hash; one size after another."""
         at = np.flatnonzero(self.whole[0] & among(self.keys[0], frequent))
         codes = self.ids[at]
         for n in range(1, LONGEST + 1):
             found, first, inverse, counts = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
             starts = at[first]
             spelled = [[self.vocabulary[i] for i in self.ids[starts + k]] for k in range(n)]
-            yield n, list(map(b" ".join, zip(*spelled))), counts
+            yield self.keys[n - 1][starts], list(map(b" ".join, zip(*spelled))), counts
             if n == LONGEST:
                 return
             # A phrase is known by the number of its beginning and that of its last word.
@@ -134,20 +141,51 @@ def _long_counts(ranges: int, threshold: int):
         for batch in batches:
             for row in _rows(batch):
                 grams = Grams(row["lang"], row["body"])
-                yield summarize(row["chunk"], grams.long(joined_keys(row["kept"])), ranges, threshold)
+                yield summarize(row["chunk"], grams.long(unpacked_keys(row["kept"])), ranges, threshold)
 
     return run
 
 
-def _exact_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in _rows(batch):
-            frequent = joined_keys((row["kept"] or []) + (row["kept_long"] or []))
-            for n, phrases, counts in Grams(row["lang"], row["body"]).counted(frequent):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["lang"]] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                     pa.array([n] * len(phrases), pa.int32()), pa.array(counts, pa.int64())],
-                    ["lang", "phrase", "size", "n"])
+def _exact_counts(ranges: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in _rows(batch):
+                frequent = unpacked_keys((row["kept"] or []) + (row["kept_long"] or []))
+                keys, phrases, counts = zip(*Grams(row["lang"], row["body"]).counted(frequent))
+                keys, phrases, counts = np.concatenate(keys), list(chain.from_iterable(phrases)), np.concatenate(counts)
+                order = np.argsort(keys)
+                ends = range_ends(keys[order], ranges)
+                for part, (a, b) in enumerate(zip(ends, ends[1:])):
+                    if a < b:
+                        text = b"\n".join([phrases[i] for i in order[a:b]])
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([part], pa.int32()), pa.array([row["lang"]]), pa.array([zstandard.compress(text, 1)], pa.binary()),
+                             pa.array([packed(counts[order[a:b]])], pa.binary())], ["part", "lang", "phrases", "counts"])
+
+    return run
+
+
+def _summed_counts(threshold: int):
+    """Adds up the counts of one range and language after another; gives the phrases that reach the threshold."""
+    def result(lang: str, total: dict[bytes, int]) -> pa.RecordBatch:
+        found = [(phrase, n) for phrase, n in total.items() if n >= threshold]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(found), pa.string()), pa.array([p for p, _ in found], pa.binary()).cast(pa.string()),
+             pa.array([p.count(b" ") + 1 for p, _ in found], pa.int32()), pa.array([n for _, n in found], pa.int64())],
+            ["lang", "phrase", "size", "f"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, total = (None, None), {}
+        for batch in batches:
+            for row in _rows(batch):
+                if (row["part"], row["lang"]) != group:
+                    yield result(group[1], total)
+                    group, total = (row["part"], row["lang"]), {}
+                for phrase, n in zip(zstandard.decompress(row["phrases"]).split(b"\n"), unpacked(row["counts"]).tolist()):
+                    total[phrase] = total.get(phrase, 0) + n
+        yield result(group[1], total)
+
+    return run
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -164,16 +202,18 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, threshold: int) -> tu
                         text_or_empty().cast("binary").alias("text"))
     chunks = written(spark, texts.mapInArrow(_chunks, "lang string, words long, body binary").withColumn(
         "chunk", F.monotonically_increasing_id()), "phrase-chunks")
-    ranges = key_ranges(spark)
+    words = chunks.agg(F.sum("words")).first()[0] or 0
+    ranges = max(key_ranges(spark), 1 << (words // RANGE_WORDS).bit_length())
     short = written(spark, frequent_keys(
-        spark, chunks.select("chunk", "lang", "body").mapInArrow(_short_counts(ranges, threshold), SUMMARY_SCHEMA),
-        threshold, "short-phrases"), "frequent-short-phrases")
+        chunks.select("chunk", "lang", "body").mapInArrow(_short_counts(ranges, threshold), SUMMARY_SCHEMA), threshold),
+        "frequent-short-phrases")
     with_short = chunks.drop("words").join(short, "chunk", "left")
-    long = frequent_keys(spark, with_short.mapInArrow(_long_counts(ranges, threshold), SUMMARY_SCHEMA),
-                         threshold, "long-phrases").withColumnRenamed("kept", "kept_long")
+    long = frequent_keys(with_short.mapInArrow(_long_counts(ranges, threshold), SUMMARY_SCHEMA), threshold).withColumnRenamed(
+        "kept", "kept_long")
     counted = with_short.join(long, "chunk", "left").mapInArrow(
-        _exact_counts, "lang string, phrase string, size int, n long")
-    phrases = counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f")).where(F.col("f") >= threshold)
+        _exact_counts(ranges), "part int, lang string, phrases binary, counts binary")
+    phrases = counted.repartition("part").sortWithinPartitions("part", "lang").mapInArrow(
+        _summed_counts(threshold), "lang string, phrase string, size int, f long")
     return written(spark, phrases, "frequent-phrases"), chunks.groupBy("lang").agg(F.sum("words").alias("n"))
 
 

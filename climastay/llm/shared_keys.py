@@ -5,7 +5,10 @@ of the whole corpus in one place.  So each chunk sends its keys with their count
 that own a range of all keys.  There the counts are merged in a Misra-Gries summary, whose
 capacity exceeds the range's mass divided by the threshold: every key that reaches the threshold
 survives.  Each chunk then gets back the keys of its own that survived, so that a second pass
-over the text looks only at those.  No key set is ever gathered whole.
+over the text looks only at those.  No key set is ever gathered whole, and the number of ranges
+grows with the corpus, so that a range stays small.
+
+Keys that are sent have 40 bits and travel as packed differences, in about 3 bytes each.
 """
 
 from __future__ import annotations
@@ -14,13 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climastay.llm.common import written
-
 KEYS = np.dtype("<u8")
-COUNTS = np.dtype("<u4")
+# Bits of the keys that are sent.  Two phrases may share one; that can only let a rare one survive.
+KEY_BITS = 40
 # Columns of the key counts that a chunk sends out, one row per range of keys.
 SUMMARY_SCHEMA = "chunk long, part int, mass long, keys binary, counts binary"
 # Entries that are collected before they are merged into a summary.
@@ -39,6 +42,32 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers byte by byte, so that the high bytes of small ones take no room."""
+    planes = numbers.astype(KEYS).view(np.uint8).reshape(-1, KEYS.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(KEYS.itemsize, -1)
+    return np.frombuffer(planes.T.tobytes(), KEYS)
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys by their differences."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(arrays: list[bytes] | None) -> np.ndarray:
+    """The keys of several packed arrays, sorted."""
+    return np.sort(np.concatenate([np.empty(0, KEYS), *(np.cumsum(unpacked(a), dtype=KEYS) for a in arrays or ())]))
+
+
+def range_ends(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """Where each range begins among sorted keys, and where the last one ends."""
+    return np.searchsorted(keys >> np.uint64(KEY_BITS - (ranges.bit_length() - 1)), np.arange(ranges + 1, dtype=np.uint64))
+
+
 def summarize(chunk: int, keys: np.ndarray, ranges: int, threshold: int) -> pa.RecordBatch:
     """The keys of one chunk with their counts, as one row per range.
 
@@ -46,13 +75,13 @@ def summarize(chunk: int, keys: np.ndarray, ranges: int, threshold: int) -> pa.R
     """
     found, counts = np.unique(keys, return_counts=True)
     counts = np.minimum(counts, threshold)
-    ends = np.searchsorted(found >> np.uint64(64 - (ranges.bit_length() - 1)), np.arange(ranges + 1, dtype=np.uint64))
+    ends = range_ends(found, ranges)
     rows = [(p, a, b) for p, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
     return pa.RecordBatch.from_arrays([
         pa.array([chunk] * len(rows), pa.int64()), pa.array([p for p, _, _ in rows], pa.int32()),
         pa.array([int(counts[a:b].sum()) for _, a, b in rows], pa.int64()),
-        pa.array([found[a:b].astype(KEYS).tobytes() for _, a, b in rows], pa.binary()),
-        pa.array([counts[a:b].astype(COUNTS).tobytes() for _, a, b in rows], pa.binary()),
+        pa.array([packed_keys(found[a:b]) for _, a, b in rows], pa.binary()),
+        pa.array([packed(counts[a:b]) for _, a, b in rows], pa.binary()),
     ], ["chunk", "part", "mass", "keys", "counts"])
 
 
@@ -93,39 +122,34 @@ class Summary:
         return self.keys[self.counts + self.missed >= threshold]
 
 
-def _surviving(threshold: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, summary = None, None
+def _survivors(rows: list[tuple[int, int, bytes, bytes]], threshold: int) -> Iterator[pa.RecordBatch]:
+    """What survives of one range, for each chunk that has some of it."""
+    summary = Summary(sum(mass for _, mass, _, _ in rows) // threshold + 1)
+    for _, _, keys, counts in rows:
+        summary.add(unpacked_keys([keys]), unpacked(counts).astype(np.int64))
+    surviving = summary.reaching(threshold)
+    for chunk, _, keys, _ in rows:
+        own = unpacked_keys([keys])
+        kept = own[among(own, surviving)]
+        if len(kept):
+            yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int64()), pa.array([packed_keys(kept)], pa.binary())],
+                                             ["chunk", "kept"])
 
-        def result() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([summary.reaching(threshold).tobytes()], pa.binary())],
-                ["part", "surviving"])
 
+def _by_range(threshold: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, rows = None, []
         for batch in batches:
             for i in range(len(batch)):
                 if batch["part"][i].as_py() != part:
-                    if summary is not None:
-                        yield result()
-                    part, summary = batch["part"][i].as_py(), Summary(batch["range_mass"][i].as_py() // threshold + 1)
-                summary.add(np.frombuffer(batch["keys"][i].as_buffer(), KEYS),
-                            np.frombuffer(batch["counts"][i].as_buffer(), COUNTS).astype(np.int64))
-        if summary is not None:
-            yield result()
+                    yield from _survivors(rows, threshold)
+                    part, rows = batch["part"][i].as_py(), []
+                rows.append(tuple(batch[name][i].as_py() for name in ("chunk", "mass", "keys", "counts")))
+        yield from _survivors(rows, threshold)
 
     return run
 
 
-def _own_survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(len(batch)):
-            keys = np.frombuffer(batch["keys"][i].as_buffer(), KEYS)
-            kept = keys[among(keys, np.frombuffer(batch["surviving"][i].as_buffer(), KEYS))]
-            if len(kept):
-                yield pa.RecordBatch.from_arrays(
-                    [batch["chunk"].slice(i, 1), pa.array([kept.tobytes()], pa.binary())], ["chunk", "kept"])
-
-
 def among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Whether each key is one of the sorted ``known`` ones."""
     if not len(known):
@@ -133,22 +157,16 @@ def among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
 
 
-def frequent_keys(spark: SparkSession, summaries: DataFrame, threshold: int, label: str) -> DataFrame:
-    """``chunk, kept``: for each chunk its keys that reach ``threshold`` in all chunks together, in several arrays.
+def frequent_keys(summaries: DataFrame, threshold: int) -> DataFrame:
+    """``chunk, kept``: for each chunk its keys that reach ``threshold`` in all chunks together, in several packed arrays.
 
     A few keys below the threshold may stay, none above it is lost.  A chunk without frequent keys
     has no row.
     """
-    sent = written(spark, summaries, label)
-    mass = sent.groupBy("part").agg(F.sum("mass").alias("range_mass"))
-    merged = (sent.select("part", "keys", "counts").join(mass, "part").repartition("part")
-              .sortWithinPartitions("part").mapInArrow(_surviving(threshold), "part int, surviving binary"))
-    surviving = written(spark, merged, f"{label}-surviving")
-    own = sent.select("chunk", "part", "keys").join(surviving, "part").select("chunk", "keys", "surviving")
-    return own.mapInArrow(_own_survivors, "chunk long, kept binary").groupBy("chunk").agg(
-        F.collect_list("kept").alias("kept"))
+    own = summaries.repartition("part").sortWithinPartitions("part").mapInArrow(_by_range(threshold), "chunk long, kept binary")
+    return own.groupBy("chunk").agg(F.collect_list("kept").alias("kept"))
 
 
 def joined_keys(arrays: list[bytes] | None) -> np.ndarray:
-    """The keys that a chunk got back, sorted."""
+    """The keys of several arrays, sorted."""
     return np.sort(np.frombuffer(b"".join(arrays or ()), KEYS))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from climastay.llm import alignment, phrases, repeats
-from climastay.llm.shared_keys import Summary
+from climastay.llm.shared_keys import Summary, packed_keys
 
 
 def texts(spark, rows):
@@ -100,6 +100,21 @@ def test_phrases_equal_a_plain_count(spark):
     assert got == plain_phrases(rows, 5, 50)
 
 
+def test_phrase_counts_travel_packed():
+    import numpy as np
+    import pyarrow as pa
+
+    text = b" ".join(b"w%d" % (i % 5000) for i in range(20_000)) + b"."
+    grams = phrases.Grams("en", phrases._packed("en", text)["body"][0].as_py())
+    keys = np.unique(np.concatenate([k[w] for k, w in zip(grams.keys, grams.whole)]))
+    sent = phrases.summarize(0, grams.short(), 16, 30)
+    assert sent.num_rows == 16 and sum(len(k.as_py()) for k in sent["keys"]) < 5 * len(np.unique(grams.short()))
+    chunk = pa.RecordBatch.from_pylist([{"lang": "en", "body": phrases._packed("en", text)["body"][0].as_py(),
+                                         "kept": [packed_keys(keys)], "kept_long": None}])
+    # 20,000 different phrases, but one row per range.
+    assert sum(b.num_rows for b in phrases._exact_counts(16)(iter([chunk]))) == 16
+
+
 @pytest.fixture(scope="module")
 def files():
     return [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]

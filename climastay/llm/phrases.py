@@ -253,4 +253,4 @@ def collocations(spark: SparkSession, docs: DataFrame, threshold: int = 30, top:
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     best = own.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return best.join(totals, "lang").select(
-        "lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

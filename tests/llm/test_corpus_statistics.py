@@ -100,6 +100,11 @@ def test_phrases_equal_a_plain_count(spark):
     assert got == plain_phrases(rows, 5, 50)
 
 
+def test_numbers_of_phrases_are_long(spark):
+    found = phrases.collocations(spark, spark.createDataFrame([("en", "a b " * 40)], "lang string, text string"))
+    assert {kind for name, kind in found.dtypes if name not in ("lang", "phrase")} == {"bigint"}
+
+
 def test_phrase_counts_travel_packed():
     import numpy as np
     import pyarrow as pa

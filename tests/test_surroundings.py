@@ -115,6 +115,19 @@ def test_neighbour_check_equals_a_plain_median(spark):
     assert got == expected and len(got) > 30
 
 
+def test_neighbours_are_found_across_regions_without_joining_readings(spark, capsys):
+    day = datetime.date(2015, 1, 1)
+    middles = [(0.0, 0.0), (0.0, 180.0), (0.0, 90.0), (30.0, 0.0), (-30.0, 180.0), (89.9, 10.0)]
+    rows = [(f"{i}{k}", day, lat + up, (lon + east + 180) % 360 - 180, float(10 * k)) for i, (lat, lon) in enumerate(middles)
+            for k, (up, east) in enumerate([(.01, .01), (.01, -.01), (-.01, .01), (-.01, -.01)])]
+    days = spark.createDataFrame(rows, "STATION string, DATE date, LATITUDE double, LONGITUDE double, TEMP double")
+    found = surroundings.neighbour_differences(days)
+    assert sorted((r.STATION, r.neighbours, r.neighbour_median) for r in found.collect()) == [
+        (f"{i}{k}", 3, (20.0, 20.0, 10.0, 10.0)[k]) for i in range(len(middles)) for k in range(4)]
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_day_types_count_only_known_days(spark):
     day = datetime.date(2015, 7, 1)
     rows = [("a", day, 46.0, 5.0, "010000", 31.9, 77.1), ("b", day, 46.0, 5.0, "001000", 32.0, 77.0), ("c", day, 46.0, 5.0, "01000", None, None),

@@ -124,23 +124,20 @@ def start_observation_dedup(feed: DataFrame, root: str, available_now: bool = Tr
     Valid rows of each batch are merged into the month partitions they fall in with
     the same rule as the batch job (latest ``ingested_at``, then TEMP, MAX, MIN);
     invalid rows go to ``<root>/quarantine/batch_id=<n>``, rewritten whole if a batch
-    is replayed.
+    is replayed.  Each step reads the columns it needs from the batch's files: a cached
+    batch is many times larger than they are, and a task would read a whole block of it.
     """
     spark = feed.sparkSession
     cur_path, q_path = f"{root}/current", f"{root}/quarantine"
     init_target(spark, cur_path, OBSERVATION_SCHEMA, OBSERVATION_PARTITIONS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            rejects(batch).write.mode("overwrite").parquet(f"{q_path}/batch_id={batch_id}")
-            valid = with_year_month(validate(batch))
-            merge_partitions(
-                spark, cur_path, OBSERVATION_SCHEMA, OBSERVATION_PARTITIONS, valid,
-                lambda df: latest_per_key(df, ("STATION", "DATE"), VERSION_PRIORITY),
-            )
-        finally:
-            batch.unpersist()
+        rejects(batch).write.mode("overwrite").parquet(f"{q_path}/batch_id={batch_id}")
+        valid = with_year_month(validate(batch))
+        merge_partitions(
+            spark, cur_path, OBSERVATION_SCHEMA, OBSERVATION_PARTITIONS, valid,
+            lambda df: latest_per_key(df, ("STATION", "DATE"), VERSION_PRIORITY),
+        )
 
     return _writer(feed, "append", f"{root}/_checkpoint", handle, available_now).start()
 

@@ -1,7 +1,10 @@
-"""Gap filling of hotel series and the accounting of inputs, on small made-up tables with results worked out by hand."""
+"""Gap filling of hotel series, the accounting of inputs and checks of the daily feed, on small made-up tables with results worked out by hand."""
 
 from __future__ import annotations
 
+import pytest
+
+from climastay.plans import observations
 from climastay.plans.accounting import hotel_cell_outcomes, observation_outcomes
 from climastay.plans.hotels import nights_with_gaps_filled
 
@@ -44,3 +47,19 @@ def test_every_input_has_one_outcome(spark):
                                     "DEPARTEMENT string, DEPNUM string, YEAR string, MO string")
     assert tally(hotel_cell_outcomes(values, catalog, weather)) == {
         "no_number": 2, "no_catalog": 2, "not_nights": 2, "not_department": 2, "other_residence": 2, "no_weather": 2, "used": 2}
+
+
+def test_position_check_takes_the_registry_row_in_force_each_day(spark, monkeypatch):
+    days = spark.sql("""SELECT s STATION, to_date(d) DATE, lat LATITUDE, 2.0D LONGITUDE FROM VALUES
+        ('a', '2015-01-01', 45.0D), ('a', '2015-01-01', 45.0D), ('a', '2015-01-31', 45.0D), ('a', '2015-02-01', 45.0D),
+        ('a', '2015-03-01', 45.0D), ('a', '2016-01-01', 45.0D), ('b', '2015-01-01', 45.0D) AS t(s, d, lat)""")
+    registry = spark.sql("""SELECT 'a' station, b begin, e end, lat, 2.0D lon FROM VALUES
+        ('20150101', '20151231', 45.0D), ('20150101', '20151231', 45.0D), ('20150131', '20150201', 46.0D),
+        ('20150131', '20150131', 47.0D), ('20150301', '20150301', NULL), ('20170101', '20160101', 45.0D),
+        (NULL, '20991231', 45.0D) AS t(b, e, lat)""")
+    monkeypatch.setattr(observations, "observations_validate", lambda *_: days)
+    monkeypatch.setattr(observations, "read_table", lambda *_: registry)
+    a, b = observations.station_registry_position_check(spark, "").orderBy("STATION").collect()
+    # 31 January and 1 February lie a degree off; 1 March has a row without a position; 2016 has none.
+    assert tuple(a)[:4] == ("a", 6, 1, 2) and a["max_offset_m"] == pytest.approx(111_195, rel=1e-2)
+    assert tuple(b) == ("b", 1, 1, 0, None)

@@ -18,6 +18,11 @@ def plan_text(df) -> str:
     return buf.getvalue()
 
 
+def shuffle_keys(text: str) -> list[str]:
+    """Columns by which rows are dealt out, in the order of the plan's steps."""
+    return [re.sub(r"#\d+", "", keys) for keys in re.findall(r"Arguments: hashpartitioning\((.*?), \d+\)", text)]
+
+
 JOBS = [
     fn
     for mod in (gazetteer, stations, observations, surroundings, weather, hotels, enrichment)
@@ -58,3 +63,7 @@ def test_daily_rows_are_joined_to_broadcast_positions_without_a_shuffle(spark, s
         tree = text[: text.index("\n\n")]
         left_branch = tree[tree.index("BroadcastHashJoin"):].split("+- BroadcastExchange")[0]
         assert "Exchange" not in left_branch.replace("BroadcastExchange", ""), job.__name__
+
+
+def test_position_check_shuffles_only_counts_per_station(spark, sf0001):
+    assert shuffle_keys(plan_text(observations.station_registry_position_check(spark, sf0001))) == ["STATION"]

@@ -67,3 +67,9 @@ def test_daily_rows_are_joined_to_broadcast_positions_without_a_shuffle(spark, s
 
 def test_position_check_shuffles_only_counts_per_station(spark, sf0001):
     assert shuffle_keys(plan_text(observations.station_registry_position_check(spark, sf0001))) == ["STATION"]
+
+
+def test_daily_weather_counts_stations_without_another_grouping(spark, sf0001):
+    text = plan_text(weather.daily_department_weather(spark, sf0001))
+    assert shuffle_keys(text) == ["DEPARTEMENT, DEPNUM, STATION, DATE", "DEPARTEMENT, DEPNUM, DATE"]
+    assert text[: text.index("\n\n")].count("HashAggregate") == 4

@@ -63,3 +63,10 @@ def test_position_check_takes_the_registry_row_in_force_each_day(spark, monkeypa
     # 31 January and 1 February lie a degree off; 1 March has a row without a position; 2016 has none.
     assert tuple(a)[:4] == ("a", 6, 1, 2) and a["max_offset_m"] == pytest.approx(111_195, rel=1e-2)
     assert tuple(b) == ("b", 1, 1, 0, None)
+
+
+def test_days_of_a_month_are_counted_once_up_to_the_31st(spark, monkeypatch):
+    days = spark.sql("SELECT 'a' STATION, explode(sequence(DATE'2015-01-01', DATE'2015-02-01')) DATE")
+    monkeypatch.setattr(observations, "observations_validate", lambda *_: days.unionAll(days))
+    got = observations.station_month_completeness(spark, "").orderBy("month").collect()
+    assert [tuple(r) for r in got] == [("a", "2015-01", 31, 31, 1.0, 62), ("a", "2015-02", 1, 28, 1 / 28, 2)]

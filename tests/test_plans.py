@@ -73,3 +73,7 @@ def test_daily_weather_counts_stations_without_another_grouping(spark, sf0001):
     text = plan_text(weather.daily_department_weather(spark, sf0001))
     assert shuffle_keys(text) == ["DEPARTEMENT, DEPNUM, STATION, DATE", "DEPARTEMENT, DEPNUM, DATE"]
     assert text[: text.index("\n\n")].count("HashAggregate") == 4
+
+
+def test_month_completeness_groups_by_month_only(spark, sf0001):
+    assert len(shuffle_keys(plan_text(observations.station_month_completeness(spark, sf0001)))) == 1

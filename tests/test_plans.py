@@ -52,6 +52,10 @@ def test_monthly_weather_reads_the_feed_once_with_pushed_filters(spark, sf0001):
 def test_latest_version_combines_before_the_shuffle(spark, sf0001):
     text = plan_text(observations.observations_dedup_latest(spark, sf0001))
     assert "partial_max" in text
+    # Rows are dealt out by key first: no task sorts what it has read before it sends it.
+    tree = text[: text.index("\n\n")]
+    assert shuffle_keys(text) == ["STATION, DATE"]
+    assert tree.rindex("Exchange") > max(tree.rindex("Aggregate"), tree.rindex("Sort"))
 
 
 def test_daily_rows_are_joined_to_broadcast_positions_without_a_shuffle(spark, sf0001):

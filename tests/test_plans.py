@@ -81,3 +81,8 @@ def test_daily_weather_counts_stations_without_another_grouping(spark, sf0001):
 
 def test_month_completeness_groups_by_month_only(spark, sf0001):
     assert len(shuffle_keys(plan_text(observations.station_month_completeness(spark, sf0001)))) == 1
+
+
+def test_duplicate_summary_deals_out_whole_rows_once(spark, sf0001):
+    text = plan_text(observations.observation_duplicate_summary(spark, sf0001))
+    assert shuffle_keys(text) == ["STATION, DATE", "STATION"]

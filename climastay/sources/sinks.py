@@ -22,9 +22,13 @@ def write_single_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> N
     df.repartition(1).write.mode(mode).options(**TEXT_OPTIONS).csv(path)
 
 
-def write_text_cells(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write ``df`` as CSV that ``read_text_cells`` gives back unchanged, but for empty text, which reads as null."""
-    df.write.options(**TEXT_OPTIONS, sep=sep, quoteAll=True, emptyValue="", nullValue="").csv(path)
+def write_text_cells(df: DataFrame, path: str, sep: str = ",", compression: str = "none") -> None:
+    """Write ``df`` as CSV that ``read_text_cells`` gives back unchanged, but for empty text, which reads as null.
+
+    ``compression="gzip"`` suits large exports: quoted cells shrink to a fraction, and files whose
+    cells may hold line breaks are read whole anyway.
+    """
+    df.write.options(**TEXT_OPTIONS, sep=sep, quoteAll=True, emptyValue="", nullValue="").csv(path, compression=compression)
 
 
 def refuse_existing(spark: SparkSession, path: str) -> None:

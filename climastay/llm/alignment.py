@@ -2,8 +2,8 @@
 
 Texts are cut before blanks that follow a visible character: there, both tokenizers always end a
 token (byte-level BPE by its split pattern, the piece model because no piece of its vocabulary runs
-on into a blank).  Each stretch is encoded by both, with the character spans that the libraries
-give.  The spans say where tokens end in plain ASCII; where a character has several bytes, tokens
+on into a blank).  A text's new stretches are encoded by both in one go, with the character spans
+that the libraries give.  The spans say where tokens end in plain ASCII; where a character has several bytes, tokens
 may end inside it, so there the ends are refined with the bytes that the tokens decode to.
 
 Where tokens of both end together, the two are linked.  One of them is then a suffix of the other, so
@@ -15,7 +15,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -66,13 +65,24 @@ def _by_bytes(tokens: list[bytes]) -> dict[bytes, list[int]]:
     return ids
 
 
+def _token_ends(ids: np.ndarray, spans: np.ndarray, spelling: pa.BinaryArray, text: str, whole: bytes) -> np.ndarray | None:
+    """The byte of a text at which each of its tokens ends; None if the tokens do not spell it."""
+    tokens = spelling.take(pa.array(ids))
+    if not len(ids) or tokens.buffers()[2].to_pybytes() != whole:
+        return None
+    return spans if len(text) == len(whole) else np.frombuffer(tokens.buffers()[1], np.int32)[1:len(ids) + 1].astype(np.int64)
+
+
 class Aligner(Vocabularies):
     """Aligns texts and remembers the alignment of short stretches."""
 
     def __init__(self, bpe_file: str, piece_file: str):
         super().__init__(bpe_file, piece_file)
-        self.spelled = list(map(str, range(max(len(self.a), len(self.b)))))
-        self.known: dict[str, tuple | None] = {}
+        self.a_bytes, self.b_bytes = pa.array(self.a, pa.binary()), pa.array(self.b, pa.binary())
+        # Each id as groups spell it: inside its kind's part of a group, and at the end of that part.
+        self.signs = pa.array([f"{i}{mark}" for ids, end in ((self.a, "|"), (self.b, ";")) for i in range(len(ids))
+                               for mark in (",", end)], pa.string())
+        self.known: dict[str, tuple] = {}
 
     def stretches(self, text: str) -> Iterator[list[str]]:
         """A text in stretches that can be encoded by themselves, some at a time."""
@@ -86,61 +96,57 @@ class Aligner(Vocabularies):
             yield CUT.split(text[begin:end])
             begin = end
 
-    def _groups(self, stretch: str, a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> tuple | None:
-        """Groups as text and linked pairs of one stretch; None if the tokens do not spell it."""
-        whole = stretch.encode()
-        if b"".join([self.a[i] for i in a]) != whole or b"".join([self.b[j] for j in b]) != whole:
-            return None
-        if len(whole) != len(stretch):
-            a_ends = list(accumulate([len(self.a[i]) for i in a]))
-            b_ends = list(accumulate([len(self.b[j]) for j in b]))
-        groups, links, i, j, q = [], [], 0, 0, 0
-        for p, end in enumerate(a_ends):
-            while b_ends[q] < end:
-                q += 1
-            if b_ends[q] == end:
-                groups.append(",".join(map(self.spelled.__getitem__, a[i:p + 1])) + "|"
-                              + ",".join(map(self.spelled.__getitem__, b[j:q + 1])))
-                links.append(a[p] * len(self.b) + b[q])
-                i, j = p + 1, q + 1
-        return ";".join(groups), links
-
-    def _encode(self, stretches: list[str]) -> dict[str, tuple | None]:
-        """Token counts, number of groups, groups as text, and links of each stretch; None if tokens do not spell it.
-
-        Each stretch starts with a blank, which the piece model adds by itself.
+    def _encode(self, stretches: list[str]) -> dict[str, tuple[int, int, str, bytes]] | None:
+        """Token counts, groups as text, and links of each stretch; None if tokens do not spell them.
+
+        The stretches are encoded as one text, as tokens end where stretches do.  Only the last may end with a
+        blank.  The text starts with a blank, which the piece model adds by itself.
         """
-        ours = self.bpe.encode_batch(stretches, add_special_tokens=False)
-        theirs = self.pieces.encode([s[1:] for s in stretches], return_type="offset_mapping", num_threads=1)
-        found, links = [], []
-        for stretch, a, b in zip(stretches, ours, theirs, strict=True):
-            ids, pieces = a.ids, b["ids"]
-            groups = self._groups(stretch, ids, [end for _, end in a.offsets], pieces, [end + 1 for _, end in b["offsets"]])
-            if groups:
-                found.append((len(ids), len(pieces), len(groups[1]), groups[0], len(links)))
-                links += groups[1]
-            else:
-                found.append(None)
-        places = np.searchsorted(self.pairs, links).astype("<i4").tobytes()
-        return {s: f and (*f[:4], places[4 * f[4]:4 * (f[4] + f[2])]) for s, f in zip(stretches, found)}
+        text = "".join(stretches)
+        whole = text.encode()
+        ours = self.bpe.encode(text, add_special_tokens=False)
+        theirs = self.pieces.encode(text[1:], return_type="offset_mapping")
+        a, b = np.array(ours.ids, np.int64), np.array(theirs["ids"], np.int64)
+        a_ends = _token_ends(a, np.array(ours.offsets, np.int64).reshape(-1, 2)[:, 1], self.a_bytes, text, whole)
+        b_ends = _token_ends(b, np.array(theirs["offsets"], np.int64).reshape(-1, 2)[:, 1] + 1, self.b_bytes, text, whole)
+        if a_ends is None or b_ends is None:
+            return None
+        common = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_group, b_group = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
+        a_last, b_last = common[a_group] == a_ends, common[b_group] == b_ends
+        # Each group has its tokens of the first kind, then those of the second; the last of a kind has its own mark.
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        signs = self.signs.take(pa.array(np.concatenate([2 * a + a_last, 2 * (len(self.a) + b) + b_last])[order]))
+        groups = signs.buffers()[2].to_pybytes().decode()
+        places = np.searchsorted(self.pairs, a[a_last] * len(self.b) + b[b_last]).astype("<i4").tobytes()
+        # Where the stretches end: in bytes, in tokens of each kind, in the text of the groups and in the links.
+        stops = np.cumsum(np.fromiter((len(s.encode()) for s in stretches), np.int64, len(stretches)))
+        a_stops, b_stops = np.searchsorted(a_ends, stops, "right"), np.searchsorted(b_ends, stops, "right")
+        spelled = np.frombuffer(signs.buffers()[1], np.int32)[a_stops + b_stops].tolist()
+        linked = (4 * np.searchsorted(common, stops, "right")).tolist()
+        return {s: (n_a, n_b, groups[i:j], places[p:q]) for s, n_a, n_b, i, j, p, q in zip(
+            stretches, np.diff(a_stops, prepend=0).tolist(), np.diff(b_stops, prepend=0).tolist(),
+            [0, *spelled], spelled, [0, *linked], linked, strict=False)}
 
     def __call__(self, text: str) -> tuple[int, int, int, str, bytes]:
         """Tokens of each tokenizer, number of groups, groups, and links as places in ``pairs``."""
-        nothing = 0, 0, 0, "", b""
-        sizes, groups, links = np.zeros(3, np.int64), [], []
+        n_a, n_b, groups, links = 0, 0, [], []
         for stretches in self.stretches(" " + text if text else ""):
-            new = {s for s in stretches if s not in self.known}
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known, new = {}, set(stretches)
-            found = self._encode(list(new))
-            if None in found.values():
-                return nothing
-            self.known |= {s: v for s, v in found.items() if len(s) <= REMEMBERED_CHARS}
-            n_a, n_b, n_groups, spelled, pairs = zip(*[self.known.get(s) or found[s] for s in stretches])
-            sizes += sum(n_a), sum(n_b), sum(n_groups)
-            groups.append(";".join(spelled))
-            links.append(b"".join(pairs))
-        return *map(int, sizes), ";".join(groups), b"".join(links)
+            found = list(map(self.known.get, stretches))
+            if None in found:
+                new = self._encode(list(dict.fromkeys(s for s, f in zip(stretches, found, strict=True) if f is None)))
+                if new is None:
+                    return 0, 0, 0, "", b""
+                found = [f or new[s] for s, f in zip(stretches, found, strict=True)]
+                if len(self.known) + len(new) > REMEMBERED:
+                    self.known = {}
+                self.known |= {s: v for s, v in new.items() if len(s) <= REMEMBERED_CHARS}
+            more_a, more_b, spelled, places = zip(*found, strict=True)
+            n_a, n_b = n_a + sum(more_a), n_b + sum(more_b)
+            groups.append("".join(spelled))
+            links.append(b"".join(places))
+        linked = b"".join(links)
+        return n_a, n_b, len(linked) // 4, "".join(groups)[:-1], linked
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}

@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,6 +126,16 @@ def files():
     return [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
 
+def test_new_stretches_are_encoded_in_one_call(files):
+    aligner, encoded = alignment.Aligner(*files), []
+    encode = aligner.bpe.encode
+    aligner.bpe = SimpleNamespace(encode=lambda text, **how: encoded.append(text) or encode(text, **how))
+    first = aligner("the cat and the dog ")
+    assert aligner("the cat and the dog ") == first
+    assert aligner("the dog saw the cat")[2] > 0
+    assert encoded == [" the cat and dog ", " dog saw"]
+
+
 def test_alignment_equals_one_of_whole_texts(spark, files):
     rng = random.Random(4)
     parts = ["a", "the", " ", "  ", "\n", "é", "\U0001f9ff", "'s", "9", "!", "\t", "　", "ꙮ", "Ж", "\x1d", "ing", "▁"]
